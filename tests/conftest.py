@@ -8,10 +8,13 @@ from pathlib import Path
 
 import pytest
 
+from tidemark.session import build_session
+
+# Python-side datetimes from collect() follow the process clock; keep it on UTC.
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-from tidemark.session import build_session  # noqa: E402  (the clock must be UTC before Spark starts)
+from tidemark.session import build_session  (the clock must be UTC before Spark starts)
 
 
 def data_root() -> Path:

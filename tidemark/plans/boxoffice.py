@@ -82,9 +82,12 @@ def classify_responses(responses: DataFrame) -> DataFrame:
                          "n_copies", outcome.alias("outcome"))
 
 
-def flatten_items(used: DataFrame) -> DataFrame:
-    """Feed rows from used responses: one per item, typed and tagged with the request."""
-    rows = used.select(*REQUEST, F.explode("items").alias("it"))
+def flatten_items(used: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Feed rows from used responses: one per item, typed and tagged with the request.
+
+    ``keep`` names extra response columns to carry onto every row.
+    """
+    rows = used.select(*REQUEST, *keep, F.explode("items").alias("it"))
 
     def field(name: str) -> F.Column:
         return F.try_variant_get(F.col("it"), f"$.{name}", "string")
@@ -106,6 +109,7 @@ def flatten_items(used: DataFrame) -> DataFrame:
         integer_text(field("salesAmt"), "bigint", trim_spaces=False).alias("salesAmt"),
         integer_text(field("scrnCnt"), "int", trim_spaces=False).alias("scrnCnt"),
         integer_text(field("showCnt"), "int", trim_spaces=False).alias("showCnt"),
+        *keep,
     )
 
 

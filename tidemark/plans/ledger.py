@@ -112,6 +112,12 @@ def run_movies_after(spark: SparkSession, feed: DataFrame, upstream_days: DataFr
         storage.write_partitions(movies, movie_path, [DAY], cluster_by=[MOVIE_KEY])
         processed = spark.createDataFrame([(d,) for d in days], f"{DAY} string")
         record_markers(spark, processed, DOWNSTREAM, done_path)
+    return read_movie_outputs(spark, root)
+
+
+def read_movie_outputs(spark: SparkSession, root: str) -> DataFrame:
+    """Movie outputs of every processed day under a downstream job's root folder."""
+    movie_path = f"{root}/movie"
     if not storage.path_exists(spark, movie_path):
         return spark.createDataFrame([], MOVIE_OUTPUT)
     return storage.read_parquet(spark, movie_path, MOVIE_OUTPUT).select(*MOVIE_OUTPUT_COLUMNS)

@@ -14,7 +14,6 @@ from tidemark.session import build_session
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-from tidemark.session import build_session  (the clock must be UTC before Spark starts)
 
 
 def data_root() -> Path:

@@ -72,7 +72,7 @@ def variant_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per (day, movie) gathering the attribute each request variant carries."""
     out = run_dir(spark, "variant_merge") + "/merged"
     merged = reduce_greatest(feed_table(spark, base_dir), [DAY, MOVIE_KEY], MOVIE_ATTRS)
-    storage.write_partitions(merged, out, [DAY], cluster_by=[MOVIE_KEY])
+    storage.write_partitions(merged, out, [DAY])
     stored = storage.read_parquet(spark, out, with_string_field(DIMENSION, DAY))
     return stored.select(DAY, *DIM_COLUMNS)
 

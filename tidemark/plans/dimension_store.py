@@ -191,7 +191,7 @@ class DimensionStore:
         n_start = start.count()
         states = daily_states(rows, self.key, self.attrs, DAY, start=start)
         changes = states.where("changed").select(*self.columns, F.col(DAY).alias("valid_from"))
-        storage.write_partitions(changes, self.history_path, ["valid_from"], cluster_by=[self.key])
+        storage.write_partitions(changes, self.history_path, ["valid_from"])
         batch_sizes = rows.groupBy(DAY).agg(F.count(F.lit(1)).alias("n_batch"))
         totals = new_keys_per_day(rows, self.key, DAY, known=start.select(self.key))
         by_day = Window.orderBy(DAY)

@@ -30,14 +30,14 @@ COUNT_HEADER = csv_header("name", "value", "count")
 def write_typed_hours(typed: DataFrame, path: str) -> None:
     """Store valid typed rows partitioned by hour; an hour written again is replaced."""
     valid = typed.where(F.col("reason").isNull()).select("row_id", "name", "value", "hour_path")
-    storage.write_partitions(valid, path, ["hour_path"], cluster_by=["row_id"])
+    storage.write_partitions(valid, path, ["hour_path"])
 
 
 def write_rejects(typed: DataFrame, path: str) -> None:
     """Keep invalid rows apart with their raw value text and reason; reruns replace their hours."""
     rejects = typed.where(F.col("reason").isNotNull()).select(
         "row_id", "name", "value_text", "reason", "hour_path")
-    storage.write_partitions(rejects, path, ["hour_path"], cluster_by=["row_id"])
+    storage.write_partitions(rejects, path, ["hour_path"])
 
 
 def read_typed_hours(spark: SparkSession, path: str) -> DataFrame:

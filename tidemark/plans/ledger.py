@@ -107,9 +107,8 @@ def run_movies_after(spark: SparkSession, feed: DataFrame, upstream_days: DataFr
         states = daily_states(feed)
         facts = feed.where(F.col(DAY).isin(*days)).select(*MOVIE_OUTPUT_COLUMNS)
         movies = fill_from_dimension(facts, states.drop("changed"), extra_keys=[DAY])
-        storage.write_partitions(dimension_as_of_days(states, days), meta_path, [DAY],
-                                 cluster_by=[MOVIE_KEY])
-        storage.write_partitions(movies, movie_path, [DAY], cluster_by=[MOVIE_KEY])
+        storage.write_partitions(dimension_as_of_days(states, days), meta_path, [DAY])
+        storage.write_partitions(movies, movie_path, [DAY])
         processed = spark.createDataFrame([(d,) for d in days], f"{DAY} string")
         record_markers(spark, processed, DOWNSTREAM, done_path)
     return read_movie_outputs(spark, root)

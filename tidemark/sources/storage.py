@@ -43,16 +43,16 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str],
-                     cluster_by: Sequence[str] = ()) -> None:
+                     rebalance: bool = True) -> None:
     """Replace only the partitions present in ``df``; others stay as they are.
 
-    With ``cluster_by``, rows are first range-partitioned on the partition
-    columns plus those columns: each output partition is then written by one
-    or a few tasks (few files), while a partition holding a large share of
-    the rows is still split across tasks by the extra columns.
+    With ``rebalance`` the rows are first shuffled by the partition columns
+    under the ``rebalance`` hint: each output partition is written by one
+    task (one file) unless adaptive execution splits a partition that holds a
+    large share of the rows, and small partitions are coalesced.
     """
-    if cluster_by:
-        df = df.repartitionByRange(*partition_cols, *cluster_by)
+    if rebalance:
+        df = df.hint("rebalance", *partition_cols)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols).parquet(path))
 

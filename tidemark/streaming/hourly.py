@@ -81,7 +81,7 @@ def merge_hour_rows(spark: SparkSession, updates: DataFrame, table_path: str, sc
         merged = kept.unionByName(merged)
     checkpoint_dir(spark)
     merged = merged.checkpoint(eager=True)
-    storage.write_partitions(merged, table_path, ["hour_path"], cluster_by=["name"])
+    storage.write_partitions(merged, table_path, ["hour_path"])
 
 
 def start_on_time_counts(rows: DataFrame, counts_path: str, late_path: str, checkpoint: str,
@@ -145,7 +145,7 @@ def apply_count_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tabl
     merged = pooled.groupBy(*COUNT_KEYS).agg(
         F.sum("count").cast("bigint").alias("count"), F.max("last_landed_at").alias("last_landed_at"),
         F.lit(batch_id).cast("bigint").alias("applied_batch")).checkpoint(eager=True)
-    storage.write_partitions(merged, table_path, ["hour_path"], cluster_by=["name"])
+    storage.write_partitions(merged, table_path, ["hour_path"])
 
 
 def start_counts_upsert(rows: DataFrame, table_path: str, checkpoint: str,

@@ -100,13 +100,17 @@ def write_single_csv(lines: DataFrame, path: str) -> None:
      .write.mode("overwrite").text(path))
 
 
-def csv_sink(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the overall counts as one headed CSV file and return its records."""
-    out = run_dir(spark, "csv_sink") + "/counts_csv"
-    positioned = sorted_counts(spark, base_dir)
+def write_counts_csv(spark: SparkSession, positioned: DataFrame, out: str) -> DataFrame:
+    """Write positioned counts (``name, value, count, pos``) as one headed CSV; return its records."""
     body = positioned.select((F.col("pos") + 1).alias("line_no"),
                              csv_record(F.col("name"), F.col("value"), F.col("count")).alias("line"))
     header = spark.createDataFrame([(1, COUNT_HEADER)], "line_no bigint, line string")
     lines = header.unionByName(body)
     write_single_csv(lines, out)
     return lines
+
+
+def csv_sink(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the overall counts as one headed CSV file and return its records."""
+    out = run_dir(spark, "csv_sink") + "/counts_csv"
+    return write_counts_csv(spark, sorted_counts(spark, base_dir), out)

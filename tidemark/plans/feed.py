@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, RegexTokenizer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -187,21 +187,39 @@ def movie_titles_and_labels(feed: DataFrame) -> DataFrame:
     return title.join(label, MOVIE_KEY, "left")
 
 
+def title_tokens(title: F.Column) -> F.Column:
+    """Words of a title's head (the text before ' - ') plus markers of its form.
+
+    Long titles carry a free-form tail after ' - '; the head says more about
+    the production: its script (Hangul or Latin), a 'Word: ...' pattern or a
+    leading article.  Markers are repeated so they weigh like the words.
+    """
+    head = F.split(title, " - ", 2)[0]
+    words = F.split(F.btrim(F.lower(F.regexp_replace(head, r"[\p{Punct}]", " "))), r"\s+")
+    script = F.when(head.rlike(r"^\p{IsHangul}"), F.lit("#script=hangul")).otherwise(F.lit("#script=latin"))
+    markers = F.array(script, script, script,
+                      F.when(head.contains(":"), F.lit("#colon")),
+                      F.when(head.startswith("The "), F.lit("#article")))
+    return F.concat(F.filter(words, lambda w: w != ""), F.filter(markers, lambda m: m.isNotNull()))
+
+
 def nation_from_title(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predict the missing domestic (K) or foreign (F) code of movies from their titles.
 
-    A multinomial naive Bayes model over hashed title words learns from
-    labelled movies, leaving out a holdout (codes ending in '0') for
-    measuring accuracy; it predicts every unlabelled and holdout movie.
+    A multinomial naive Bayes model over hashed title tokens (see
+    :func:`title_tokens`) learns from labelled movies, leaving out a holdout
+    (codes ending in '0') for measuring accuracy; it predicts every
+    unlabelled and holdout movie.  Training aggregates token counts per class
+    across the cluster; scoring is a per-row map inside the JVM.
     """
-    movies = movie_titles_and_labels(feed_table(spark, base_dir))
+    movies = movie_titles_and_labels(feed_table(spark, base_dir)).withColumn(
+        "tokens", title_tokens(F.col("title")))
     holdout = F.col("label").isNotNull() & F.col(MOVIE_KEY).endswith(HOLDOUT_SUFFIX)
     train = (movies.where(F.col("label").isNotNull() & ~holdout)
              .withColumn("y", (F.col("label") == "K").cast("double")))
     targets = movies.where(F.col("label").isNull() | holdout)
     pipeline = Pipeline(stages=[
-        RegexTokenizer(inputCol="title", outputCol="words", pattern=r"[\s\p{Punct}]+", toLowercase=True),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 18),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 18),
         NaiveBayes(featuresCol="features", labelCol="y", smoothing=1.0, modelType="multinomial"),
     ])
     model = pipeline.fit(train)

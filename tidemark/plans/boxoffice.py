@@ -220,3 +220,48 @@ def run_ingest(spark: SparkSession, responses: DataFrame, root: str) -> DataFram
 def boxoffice_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingest every stored day: raw rows by day and parameter, merged day table, markers."""
     return run_ingest(spark, responses_table(spark, base_dir), run_dir(spark, "boxoffice_ingest_job"))
+
+
+# -- reconciliation ---------------------------------------------------------------------
+
+MISSING_IN_FEED = "missing_in_feed"
+MISSING_IN_RESPONSES = "missing_in_responses"
+ATTRIBUTE_MISMATCH = "attribute_mismatch"
+
+
+def reconcile_with_feed(records: DataFrame, feed: DataFrame) -> DataFrame:
+    """Per (day, movie) on days both sources hold, where the refined feed and the responses disagree.
+
+    Both sides are reduced per (day, movie) by the greatest-value rule in a
+    single aggregation over their tagged union, so the comparison costs one
+    shuffle and no join of the row-level tables.  Only non-NULL movie codes
+    are compared.
+    """
+    cols = [DAY, MOVIE_KEY, *MOVIE_ATTRS]
+    tagged = (feed.select(*cols).withColumn("_feed", F.lit(True))
+              .unionByName(records.select(*cols).withColumn("_feed", F.lit(False)))
+              .where(F.col(MOVIE_KEY).isNotNull()))
+    aggs = [F.max(F.col("_feed").cast("int")).alias("_in_feed"),
+            F.max((~F.col("_feed")).cast("int")).alias("_in_resp")]
+    for a in MOVIE_ATTRS:
+        aggs.append(F.max(F.when(F.col("_feed"), F.col(a))).alias(f"feed_{a}"))
+        aggs.append(F.max(F.when(~F.col("_feed"), F.col(a))).alias(f"resp_{a}"))
+    per_movie = tagged.groupBy(DAY, MOVIE_KEY).agg(*aggs)
+    both_days = (per_movie.groupBy(DAY).agg(F.max("_in_feed").alias("f"), F.max("_in_resp").alias("r"))
+                 .where("f = 1 AND r = 1").select(DAY))
+    differs = F.lit(False)
+    for a in MOVIE_ATTRS:
+        differs = differs | ~F.col(f"feed_{a}").eqNullSafe(F.col(f"resp_{a}"))
+    status = (F.when(F.col("_in_feed") == 0, F.lit(MISSING_IN_FEED))
+              .when(F.col("_in_resp") == 0, F.lit(MISSING_IN_RESPONSES))
+              .when(differs, F.lit(ATTRIBUTE_MISMATCH)))
+    return (per_movie.join(both_days, DAY, "left_semi")
+            .select(DAY, MOVIE_KEY, status.alias("status"),
+                    *[f"feed_{a}" for a in MOVIE_ATTRS], *[f"resp_{a}" for a in MOVIE_ATTRS])
+            .where(F.col("status").isNotNull()))
+
+
+def feed_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where the refined daily feed and the stored service responses disagree, per day and movie."""
+    records = responses_to_records(responses_table(spark, base_dir))
+    return reconcile_with_feed(records, read_table(spark, base_dir, "daily_feed"))

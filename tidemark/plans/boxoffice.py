@@ -64,7 +64,8 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     """
     copy = Window.partitionBy(*REQUEST, "response_id")
     first_copy = copy.orderBy("fetched_at")
-    items = F.try_variant_get(F.try_parse_json("body"), "$.result.items", "array<variant>")
+    parsed = F.when(F.col("status") == 200, F.try_parse_json("body"))
+    items = F.try_variant_get(parsed, "$.result.items", "array<variant>")
     deduped = (responses
                .withColumn("n_copies", F.count(F.lit(1)).over(copy))
                .withColumn("_copy", F.row_number().over(first_copy))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tests.tables import table_folder, utc
+from tidemark.operators.days import drop_local_days
 from tidemark.plans import hourly
 
 
@@ -69,3 +70,11 @@ def test_late_rows_boundary_is_exclusive(spark):
     base = table_folder(spark, {"hourly_rows": rows})
     late = {r.row_id: r.lateness_minutes for r in hourly.late_hourly_rows(spark, base).collect()}
     assert late == {2: 60, 3: 210}
+
+
+def test_denied_days_follow_the_seoul_calendar(spark):
+    instants = {"2024-01-09 14:59:59": True, "2024-01-09 15:00:00": False, "2024-01-11 14:59:59": False,
+                "2024-01-11 15:00:00": True, "2024-12-31 15:00:00": True}
+    df = spark.createDataFrame([(utc(t),) for t in instants], "ts timestamp")
+    kept = {r.ts.isoformat(sep=" ") for r in drop_local_days(df, "ts", ["20240110", "20240111"]).collect()}
+    assert kept == {t for t, keep in instants.items() if keep}

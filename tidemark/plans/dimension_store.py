@@ -47,6 +47,21 @@ class GrowthCheckFailed(RuntimeError):
     """Raised by a strict run when the merged dimension did not grow."""
 
 
+def assert_growth(spark: SparkSession, report: "GrowthReport") -> None:
+    """Fail unless the strict growth rule holds, evaluated by Spark's ``assert_true``.
+
+    The one-row check is collected, not counted: a count may prune the
+    asserting column away and never evaluate it.
+    """
+    row = spark.createDataFrame([(report.n_previous, report.n_batch, report.n_merged)],
+                                "n_previous bigint, n_batch bigint, n_merged bigint")
+    rule = (F.col("n_merged") > F.col("n_previous")) & (F.col("n_merged") > F.col("n_batch"))
+    try:
+        row.select(F.assert_true(rule, F.lit(f"dimension did not grow on {report.dt}"))).collect()
+    except Exception as failure:
+        raise GrowthCheckFailed(f"dimension did not grow on {report.dt}: {report}") from failure
+
+
 @dataclass(frozen=True)
 class GrowthReport:
     dt: str
@@ -155,8 +170,8 @@ class DimensionStore:
         merged = merge_dimension(previous, batch, self.key, self.attrs).checkpoint(eager=True)
         report = GrowthReport(day, previous.count(), batch.count(), merged.count())
         self.write_report(report)
-        if strict and not report.is_valid:
-            raise GrowthCheckFailed(f"dimension did not grow on {day}: {report}")
+        if strict:
+            assert_growth(self.spark, report)
         self.replace(merged)
         return report
 

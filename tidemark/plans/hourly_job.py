@@ -37,7 +37,8 @@ def write_rejects(typed: DataFrame, path: str) -> None:
     """Keep invalid rows apart with their raw value text and reason; reruns replace their hours."""
     rejects = typed.where(F.col("reason").isNotNull()).select(
         "row_id", "name", "value_text", "reason", "hour_path")
-    storage.write_partitions(rejects, path, ["hour_path"])
+    storage.write_partitions(rejects, path, ["hour_path"],
+                             spread=typed.sparkSession.sparkContext.defaultParallelism)
 
 
 def read_typed_hours(spark: SparkSession, path: str) -> DataFrame:

@@ -43,15 +43,20 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str],
-                     rebalance: bool = True) -> None:
+                     rebalance: bool = True, spread: int | None = None) -> None:
     """Replace only the partitions present in ``df``; others stay as they are.
 
     With ``rebalance`` the rows are first shuffled by the partition columns
     under the ``rebalance`` hint: each output partition is written by one
     task (one file) unless adaptive execution splits a partition that holds a
-    large share of the rows, and small partitions are coalesced.
+    large share of the rows, and small partitions are coalesced.  ``spread``
+    instead hashes the partitions over that many tasks without coalescing;
+    it suits small side tables spread over many partitions, where writing
+    the files in parallel matters more than their size.
     """
-    if rebalance:
+    if spread:
+        df = df.repartition(spread, *partition_cols)
+    elif rebalance:
         df = df.hint("rebalance", *partition_cols)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols).parquet(path))

@@ -210,3 +210,27 @@ def heavy_names_approx(spark: SparkSession, base_dir: str, share: float = HEAVY_
     per_name = rows.groupBy("name").agg(F.count(F.lit(1)).alias("n"))
     return (per_name.where(F.col("n") >= F.lit(share * total))
             .select("name", F.col("n").cast("double").alias("est_rows")))
+
+
+ON_TIME_GRACE_HOURS = 2
+
+
+def late_count_drift(spark: SparkSession, base_dir: str, grace_hours: int = ON_TIME_GRACE_HOURS) -> DataFrame:
+    """Per hour, how far the counts known on time fall short of the final counts.
+
+    A row is on time if it landed at most ``grace_hours`` after its Seoul
+    hour ended.  ``n_final`` and ``n_on_time`` count the counted rows (valid,
+    name and value present); ``pairs_changed`` counts the (name, value) pairs
+    whose count grew after the cutoff, i.e. the lines of an hour's counts file
+    written at the cutoff that later became stale.
+    """
+    rows = counted_rows(hourly_rows(spark, base_dir))
+    deadline = tk.hour_path_start_micros(F.col("hour_path")) + F.lit((1 + grace_hours) * tk.MICROS_PER_HOUR)
+    on_time = F.unix_micros("landed_at") <= deadline
+    per_pair = rows.groupBy("hour_path", "name", "value").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(on_time).alias("n_on_time"))
+    return per_pair.groupBy("hour_path").agg(
+        F.sum("n").cast("bigint").alias("n_final"),
+        F.sum("n_on_time").cast("bigint").alias("n_on_time"),
+        (F.sum("n") - F.sum("n_on_time")).cast("bigint").alias("n_late"),
+        F.count_if(F.col("n") != F.col("n_on_time")).alias("pairs_changed"))

@@ -11,7 +11,7 @@ from tidemark.functions import timekeys as tk
 from tidemark.plans.hourly import typed_rows
 from tidemark.session import checkpoint_dir
 from tidemark.sources import storage
-from tidemark.streaming.runner import with_trigger
+from tidemark.streaming.runner import start_with_partitions, with_trigger
 
 GRACE_HOURS = 2
 COUNT_KEYS = ["hour_path", "name", "value"]
@@ -85,14 +85,17 @@ def merge_hour_rows(spark: SparkSession, updates: DataFrame, table_path: str, sc
 
 
 def start_on_time_counts(rows: DataFrame, counts_path: str, late_path: str, checkpoint: str,
-                         grace_hours: int = GRACE_HOURS, available_now: bool = True) -> list[StreamingQuery]:
+                         grace_hours: int = GRACE_HOURS, available_now: bool = True,
+                         state_partitions: int | None = None) -> list[StreamingQuery]:
     """Counts per (hour, name, value) of rows landing on time; late rows to a side output.
 
     The aggregation keeps running counts in the state store and emits the
     keys each micro-batch updated; the writer replaces those keys in the
     counts table, which makes a replayed batch harmless.  The watermark on the
     hour's start only evicts state: files land in arrival order, so a row
-    that is still on time is never older than the watermark.
+    that is still on time is never older than the watermark.  The state has
+    ``state_partitions`` partitions (default: the cluster's parallelism),
+    fixed by the first run's checkpoint.
     """
     spark = rows.sparkSession
     typed = typed_rows(rows).withColumn("_hour_start", hour_start(F.col("hour_path")))
@@ -105,8 +108,9 @@ def start_on_time_counts(rows: DataFrame, counts_path: str, late_path: str, chec
     def write_counts(batch: DataFrame, batch_id: int) -> None:
         merge_hour_rows(spark, batch.drop("_hour_start"), counts_path, COUNTS_SCHEMA, COUNT_KEYS)
 
-    q1 = with_trigger(counts.writeStream.outputMode("update").foreachBatch(write_counts)
-                      .option("checkpointLocation", f"{checkpoint}/counts"), available_now).start()
+    q1 = start_with_partitions(spark, state_partitions, with_trigger(
+        counts.writeStream.outputMode("update").foreachBatch(write_counts)
+        .option("checkpointLocation", f"{checkpoint}/counts"), available_now).start)
     late = typed.where(~on_time).select("row_id", "hour_path", "landed_at")
     q2 = with_trigger(late.writeStream.format("parquet")
                       .option("checkpointLocation", f"{checkpoint}/late").option("path", late_path),

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -23,6 +24,28 @@ def with_trigger(writer: DataStreamWriter, available_now: bool) -> DataStreamWri
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None):
+    """Fix the shuffle (and state store) partition count of a stateful query while it starts.
+
+    A streaming query snapshots the session configuration when it starts and
+    keeps the partition count in its checkpoint for good, so the count is set
+    only around ``start()`` and the session's own value is restored.
+    """
+    n = n or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def start_with_partitions(spark: SparkSession, n: int | None, start: Callable[[], StreamingQuery]) -> StreamingQuery:
+    with state_partitions(spark, n):
+        return start()
+
+
 def await_all(queries: Iterable[StreamingQuery]) -> None:
     """Wait for queries started with ``availableNow`` to finish, surfacing any failure."""
     for query in queries:

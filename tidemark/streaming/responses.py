@@ -75,6 +75,7 @@ def _rewrite_days(spark: SparkSession, path: str, schema: T.StructType, days: li
 
 def start_responses_stream(responses: DataFrame, root: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
+    """Flatten responses as they are stored; a later usable fetch replaces the earlier rows."""
     spark = responses.sparkSession
     checkpoint_dir(spark)
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions import timekeys as tk
+from tidemark.functions.codes import is_calendar_day
 from tidemark.operators.dimension import DAY, MOVIE_ATTRS, MOVIE_KEY, daily_states
 from tidemark.operators.enrich import fill_from_dimension
 from tidemark.plans.dimension import feed_table
@@ -130,3 +131,29 @@ def movies_after_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def read_meta_outputs(spark: SparkSession, root: str) -> DataFrame:
     return storage.read_parquet(spark, f"{root}/meta", with_string_field(DIMENSION, DAY))
+
+
+def ledger_anomalies(spark: SparkSession, base_dir: str, first_day: str = SCHEDULE_FIRST_DAY,
+                     last_day: str = SCHEDULE_LAST_DAY) -> DataFrame:
+    """Completion markers that deserve a look, per (dataset, day), with the issues found.
+
+    Issues: ``repeated`` (the day was marked more than once),
+    ``downstream_without_upstream`` (a downstream marker with no ingest
+    marker for the day) and ``outside_schedule`` (the day is not a calendar
+    day of the schedule's range).
+    """
+    ledger = ledger_table(spark, base_dir)
+    per_day = ledger.groupBy("dataset", DAY).agg(
+        F.count(F.lit(1)).alias("n_markers"), F.min("marked_at").alias("first_marked_at"),
+        F.max("marked_at").alias("last_marked_at"))
+    upstream = done_days(ledger, UPSTREAM).withColumn("_has_upstream", F.lit(True))
+    first, last = first_day.replace("-", ""), last_day.replace("-", "")
+    in_schedule = is_calendar_day(F.col(DAY)) & F.col(DAY).between(first, last)
+    issues = F.array_compact(F.array(
+        F.when(F.col("n_markers") > 1, F.lit("repeated")),
+        F.when((F.col("dataset") == DOWNSTREAM) & F.col("_has_upstream").isNull(),
+               F.lit("downstream_without_upstream")),
+        F.when(~in_schedule, F.lit("outside_schedule"))))
+    return (per_day.join(upstream, DAY, "left")
+            .select("dataset", DAY, "n_markers", "first_marked_at", "last_marked_at", issues.alias("issues"))
+            .where(F.size("issues") > 0))

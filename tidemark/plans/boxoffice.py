@@ -125,38 +125,27 @@ def quarantine_of(classified: DataFrame) -> DataFrame:
 
 
 def replace_days(spark: SparkSession, rows: DataFrame, path: str, partition_cols: Sequence[str],
-                 days: Sequence[str]) -> None:
+                 days: Sequence[str], spread: int | None = None) -> None:
     """Make the stored partitions of ``days`` hold exactly ``rows`` of those days.
 
     Partitions present in ``rows`` are replaced by dynamic overwrite; a
-    partition of one of ``days`` that ``rows`` no longer produces is
-    overwritten empty instead of keeping its old rows.  Other days stay as
-    they are.  ``rows`` should be materialised, as it is read twice.
+    partition of one of ``days`` that held rows before but that ``rows`` no
+    longer produces is overwritten empty instead of keeping its old rows.
+    Other days stay as they are.  The partitions holding rows before the
+    write come from one read of the table's partition values, which Spark
+    lists in parallel.  ``rows`` should be materialised, as it is read twice.
     """
     cols = list(partition_cols)
+    before: set[tuple] = set()
+    if storage.path_exists(spark, path):
+        stored = storage.read_parquet(spark, path, rows.schema)
+        before = {tuple(r) for r in stored.where(F.col(cols[0]).isin(*days)).select(*cols).distinct().collect()}
     written = {tuple(r) for r in rows.select(*cols).distinct().collect()}
     data_schema = T.StructType([f for f in rows.schema.fields if f.name not in cols])
     if written:
-        storage.write_partitions(rows, path, cols)
-    for day in days:
-        for spec in _existing_leaves(spark, path, cols, day):
-            if tuple(v for _, v in spec) not in written:
-                storage.empty_partition(spark, path, spec, data_schema)
-
-
-def _existing_leaves(spark: SparkSession, path: str, cols: list[str], day: str):
-    specs = [[(cols[0], day)]]
-    if not storage.path_exists(spark, storage.partition_dir(path, specs[0])):
-        return []
-    for col in cols[1:]:
-        deeper = []
-        for spec in specs:
-            for name in storage.child_dirs(spark, storage.partition_dir(path, spec)):
-                if name.startswith(col + "="):
-                    value = storage.unescape(name[len(col) + 1:])
-                    deeper.append([*spec, (col, None if value == "__HIVE_DEFAULT_PARTITION__" else value)])
-        specs = deeper
-    return specs
+        storage.write_partitions(rows, path, cols, spread=spread)
+    for values in sorted(before - written, key=repr):
+        storage.empty_partition(spark, path, list(zip(cols, values)), data_schema)
 
 
 # -- jobs over a table folder ---------------------------------------------------------
@@ -180,7 +169,7 @@ def partitioned_write(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store the feed rows partitioned by day and request parameter; report each partition."""
     out = run_dir(spark, "partitioned_write") + "/raw"
     rows = responses_to_records(responses_table(spark, base_dir))
-    storage.write_partitions(rows, out, RAW_PARTITIONS)
+    storage.write_partitions(rows, out, RAW_PARTITIONS, spread=spark.sparkContext.defaultParallelism)
     stored = storage.read_parquet(spark, out, RECORD_SCHEMA)
     return stored.groupBy(*RAW_PARTITIONS).agg(F.count(F.lit(1)).alias("n_rows"))
 
@@ -210,9 +199,12 @@ def run_ingest(spark: SparkSession, responses: DataFrame, root: str) -> DataFram
     classified = classify_responses(responses).checkpoint(eager=True)
     storage.write_partitions(quarantine_of(classified), f"{root}/quarantine", ["dt"])
     rows = flatten_items(classified.where(F.col("outcome") == USED)).checkpoint(eager=True)
-    replace_days(spark, rows, f"{root}/raw", RAW_PARTITIONS, days)
+    # A (day, variant) leaf holds one day's pages of one request variant: leaves
+    # are bounded, so they are hashed over all tasks and written in parallel.
+    spread = spark.sparkContext.defaultParallelism
+    replace_days(spark, rows, f"{root}/raw", RAW_PARTITIONS, days, spread=spread)
     merged = reduce_greatest(rows, [DAY, MOVIE_KEY], MOVIE_ATTRS).checkpoint(eager=True)
-    replace_days(spark, merged, f"{root}/merged", [DAY], days)
+    replace_days(spark, merged, f"{root}/merged", [DAY], days, spread=spread)
     record_markers(spark, merged.select(DAY).distinct(), UPSTREAM, f"{root}/done")
     schema = T.StructType([RECORD_SCHEMA[c] for c in (MOVIE_KEY, *MOVIE_ATTRS)]).add(DAY, T.StringType())
     return storage.read_parquet(spark, f"{root}/merged", schema).select(DAY, MOVIE_KEY, *MOVIE_ATTRS)

@@ -72,7 +72,9 @@ def variant_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per (day, movie) gathering the attribute each request variant carries."""
     out = run_dir(spark, "variant_merge") + "/merged"
     merged = reduce_greatest(feed_table(spark, base_dir), [DAY, MOVIE_KEY], MOVIE_ATTRS)
-    storage.write_partitions(merged, out, [DAY])
+    # A day holds at most one row per movie listed that day, so days can be
+    # hashed over all tasks and written in parallel, one file each.
+    storage.write_partitions(merged, out, [DAY], spread=spark.sparkContext.defaultParallelism)
     stored = storage.read_parquet(spark, out, with_string_field(DIMENSION, DAY))
     return stored.select(DAY, *DIM_COLUMNS)
 

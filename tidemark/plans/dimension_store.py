@@ -206,7 +206,8 @@ class DimensionStore:
         n_start = start.count()
         states = daily_states(rows, self.key, self.attrs, DAY, start=start)
         changes = states.where("changed").select(*self.columns, F.col(DAY).alias("valid_from"))
-        storage.write_partitions(changes, self.history_path, ["valid_from"])
+        spread = self.spark.sparkContext.defaultParallelism
+        storage.write_partitions(changes, self.history_path, ["valid_from"], spread=spread)
         batch_sizes = rows.groupBy(DAY).agg(F.count(F.lit(1)).alias("n_batch"))
         totals = new_keys_per_day(rows, self.key, DAY, known=start.select(self.key))
         by_day = Window.orderBy(DAY)
@@ -215,7 +216,8 @@ class DimensionStore:
                            .alias("n_previous"), "n_batch", F.col("n_total").alias("n_merged")))
         reports = reports.withColumn("is_valid", (F.col("n_merged") > F.col("n_previous"))
                                      & (F.col("n_merged") > F.col("n_batch")))
-        storage.write_partitions(reports.select(*REPORT_SCHEMA.fieldNames()), self.reports_path, ["dt"])
+        storage.write_partitions(reports.select(*REPORT_SCHEMA.fieldNames()), self.reports_path, ["dt"],
+                                 spread=spread)
         merged = merge_dimension(start, rows, self.key, self.attrs).checkpoint(eager=True)
         self.replace(merged)
         applied = self.spark.createDataFrame([(d,) for d in days], f"{DAY} string")

@@ -108,7 +108,9 @@ def run_movies_after(spark: SparkSession, feed: DataFrame, upstream_days: DataFr
         states = daily_states(feed)
         facts = feed.where(F.col(DAY).isin(*days)).select(*MOVIE_OUTPUT_COLUMNS)
         movies = fill_from_dimension(facts, states.drop("changed"), extra_keys=[DAY])
-        storage.write_partitions(dimension_as_of_days(states, days), meta_path, [DAY])
+        # A day's meta output holds at most one row per movie: days are hashed over all tasks.
+        storage.write_partitions(dimension_as_of_days(states, days), meta_path, [DAY],
+                                 spread=spark.sparkContext.defaultParallelism)
         storage.write_partitions(movies, movie_path, [DAY])
         processed = spark.createDataFrame([(d,) for d in days], f"{DAY} string")
         record_markers(spark, processed, DOWNSTREAM, done_path)

@@ -30,14 +30,6 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
-def child_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of ``path`` (partition folders), or [] if absent."""
-    fs, jpath = _fs_path(spark, path)
-    if not fs.exists(jpath):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
-
-
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
@@ -81,23 +73,6 @@ def _escape(value: str) -> str:
     return "".join(out)
 
 
-def unescape(value: str) -> str:
-    """Decode a partition folder value written by Spark (``%XX`` escapes)."""
-    out, i = [], 0
-    while i < len(value):
-        if value[i] == "%" and _is_hex(value[i + 1:i + 3]):
-            out.append(chr(int(value[i + 1:i + 3], 16)))
-            i += 3
-        else:
-            out.append(value[i])
-            i += 1
-    return "".join(out)
-
-
-def _is_hex(text: str) -> bool:
-    return len(text) == 2 and all(c in "0123456789abcdefABCDEF" for c in text)
-
-
 def empty_partition(spark: SparkSession, path: str, spec: Sequence[tuple[str, str | None]],
                     data_schema: T.StructType) -> None:
     """Overwrite one partition folder with an empty file, so the partition holds no rows."""

@@ -54,10 +54,6 @@ def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str],
        .partitionBy(*partition_cols).parquet(path))
 
 
-def append_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
-    df.write.mode("append").partitionBy(*partition_cols).parquet(path)
-
-
 def partition_dir(path: str, spec: Sequence[tuple[str, str | None]]) -> str:
     parts = [f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else _escape(v)}" for c, v in spec]
     return "/".join([path.rstrip("/"), *parts])

@@ -7,7 +7,7 @@ from collections import Counter
 
 from tests.tables import utc
 from tidemark.plans.dimension_store import DimensionStore
-from tidemark.plans.ledger import read_movie_outputs
+from tidemark.plans.ledger import read_meta_outputs, read_movie_outputs, run_movies_after
 from tidemark.sources.tables import API_RESPONSES, DAILY_FEED, DIMENSION, DONE_LEDGER, HOURLY_ROWS
 from tidemark.streaming import feed as feed_streams
 from tidemark.streaming import hourly as hourly_streams
@@ -127,6 +127,40 @@ def test_markers_trigger_each_day_once(spark):
     assert movies == {("20240101", "N", None), ("20240102", "N", "K")}
 
 
+def test_markers_fold_only_new_days_and_match_one_batch_run(spark):
+    root = tempfile.mkdtemp(prefix="tidemark-stream-")
+    feed = spark.createDataFrame([
+        feed_row("20240101", "m1", "N", None, "2024-01-02 01:00:00"),
+        feed_row("20240101", "m2", None, "K", "2024-01-02 01:00:00"),
+        feed_row("20240101", None, "Y", None, "2024-01-02 01:00:00"),
+        feed_row("20240102", "m1", None, "K", "2024-01-03 01:00:00"),
+        feed_row("20240103", "m1", "Y", None, "2024-01-04 01:00:00"),
+        feed_row("20240103", "m3", None, None, "2024-01-04 01:00:00"),
+        feed_row("20240104", "m2", "N", "F", "2024-01-05 01:00:00"),
+        feed_row("20240104", "m1", None, None, "2024-01-05 01:00:00"),
+        feed_row("20240104", None, None, "J", "2024-01-05 01:00:00")], DAILY_FEED)
+    # Day 20240103 is marked last, after the fold has passed it.
+    markers = [[("dailyboxoffice", "20240101", utc("2024-01-02 01:30:00")),
+                ("dailyboxoffice", "20240102", utc("2024-01-03 01:30:00"))],
+               [("dailyboxoffice", "20240104", utc("2024-01-05 01:30:00"))],
+               [("dailyboxoffice", "20240103", utc("2024-01-06 01:30:00"))]]
+    for rows in markers:
+        land(spark, rows, DONE_LEDGER, f"{root}/landing")
+        stream = landing_stream(spark, f"{root}/landing", DONE_LEDGER, files_per_batch=1)
+        await_all([feed_streams.start_movies_after_on_markers(stream, feed, f"{root}/out", f"{root}/ckpt")])
+    all_days = spark.createDataFrame([(d,) for d in ("20240101", "20240102", "20240103", "20240104")], "dt string")
+    run_movies_after(spark, feed, all_days, f"{root}/batch")
+
+    def rows(df):
+        return Counter(tuple(r) for r in df.collect())
+
+    assert rows(read_meta_outputs(spark, f"{root}/out")) == rows(read_meta_outputs(spark, f"{root}/batch"))
+    assert rows(read_movie_outputs(spark, f"{root}/out")) == rows(read_movie_outputs(spark, f"{root}/batch"))
+    meta_day4 = {r.movieCd: (r.multiMovieYn, r.repNationCd)
+                 for r in read_meta_outputs(spark, f"{root}/out").where("dt = '20240104'").collect()}
+    assert meta_day4 == {"m1": ("Y", "K"), "m2": ("N", "K"), "m3": (None, None), None: ("Y", "J")}
+
+
 def response(rid, fetched, status, items, page=1):
     body = '{"result":{"items":[%s]}}' % ",".join('{"movieCd":"%s"}' % i for i in items) if items is not None else "{"
     return (rid, "20240101", None, None, page, utc(fetched), status, body)

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions import timekeys as tk
 from tidemark.functions.codes import is_calendar_day
-from tidemark.operators.dimension import DAY, MOVIE_ATTRS, MOVIE_KEY, daily_states
+from tidemark.operators.dimension import BEFORE_ALL_DAYS, DAY, MOVIE_ATTRS, MOVIE_KEY, daily_states
 from tidemark.operators.enrich import fill_from_dimension
 from tidemark.plans.dimension import feed_table
 from tidemark.session import run_dir
@@ -78,15 +78,20 @@ def handoff_lag(spark: SparkSession, base_dir: str,
 
 # -- downstream movie job --------------------------------------------------------------
 
-def dimension_as_of_days(states: DataFrame, days: list[str]) -> DataFrame:
+def dimension_as_of_days(states: DataFrame, days: list[str], start: DataFrame | None = None) -> DataFrame:
     """The dimension on each of ``days``: for every key seen by then, its latest state.
 
     ``states`` are per-(key, day) states from :func:`daily_states`; each
-    change opens a version that lasts until the key's next change.  A version
-    is expanded only over the listed days it covers, so the work is the size
-    of the output.  ``days`` is a calendar list, bounded by the schedule.
+    change opens a version that lasts until the key's next change.  ``start``
+    (one row per key) is the dimension before the first of ``states``' days
+    and opens a version for each of its keys.  A version is expanded only
+    over the listed days it covers, so the work is the size of the output.
+    ``days`` is a calendar list, bounded by the schedule.
     """
     versions = states.where("changed").drop("changed")
+    if start is not None:
+        before = start.select(MOVIE_KEY, *MOVIE_ATTRS).withColumn(DAY, F.lit(BEFORE_ALL_DAYS))
+        versions = versions.unionByName(before)
     nxt = F.lead(DAY).over(Window.partitionBy(MOVIE_KEY).orderBy(DAY))
     versions = versions.withColumn("_until", nxt)
     calendar = F.array(*[F.lit(d) for d in sorted(days)])
@@ -94,22 +99,25 @@ def dimension_as_of_days(states: DataFrame, days: list[str]) -> DataFrame:
     return versions.select(MOVIE_KEY, *MOVIE_ATTRS, F.explode(covered).alias(DAY))
 
 
-def run_movies_after(spark: SparkSession, feed: DataFrame, upstream_days: DataFrame, root: str) -> DataFrame:
+def run_movies_after(spark: SparkSession, feed: DataFrame, upstream_days: DataFrame, root: str,
+                     start: DataFrame | None = None) -> DataFrame:
     """Build meta and movie outputs for every feed day the upstream marked done.
 
     Writes ``meta`` (the dimension as of each processed day) and ``movie``
     (that day's feed rows enriched from it), both partitioned by ``dt``, then
     appends a downstream marker per processed day to ``done``.  Returns the
-    movie outputs read back.
+    movie outputs read back.  ``start``, when given, is the dimension folded
+    over every feed day before ``feed``'s first day (one row per key), so
+    ``feed`` need only hold the days after it.
     """
     days = [r[DAY] for r in feed.select(DAY).distinct().join(upstream_days, DAY, "left_semi").collect()]
     meta_path, movie_path, done_path = f"{root}/meta", f"{root}/movie", f"{root}/done"
     if days:
-        states = daily_states(feed)
+        states = daily_states(feed, start=start)
         facts = feed.where(F.col(DAY).isin(*days)).select(*MOVIE_OUTPUT_COLUMNS)
         movies = fill_from_dimension(facts, states.drop("changed"), extra_keys=[DAY])
         # A day's meta output holds at most one row per movie: days are hashed over all tasks.
-        storage.write_partitions(dimension_as_of_days(states, days), meta_path, [DAY],
+        storage.write_partitions(dimension_as_of_days(states, days, start), meta_path, [DAY],
                                  spread=spark.sparkContext.defaultParallelism)
         storage.write_partitions(movies, movie_path, [DAY])
         processed = spark.createDataFrame([(d,) for d in days], f"{DAY} string")

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.operators.dimension import DAY, merge_dimension
+from tidemark.operators.dimension import DAY, MOVIE_ATTRS, MOVIE_KEY, merge_dimension, reduce_greatest
 from tidemark.operators.enrich import fill_from_dimension
 from tidemark.plans.dimension_store import DimensionStore
 from tidemark.plans.ledger import DOWNSTREAM, UPSTREAM, run_movies_after
 from tidemark.session import checkpoint_dir
 from tidemark.sources import storage
-from tidemark.sources.tables import MOVIE_OUTPUT_COLUMNS
+from tidemark.sources.tables import DIMENSION, MOVIE_OUTPUT_COLUMNS
 from tidemark.streaming.runner import with_trigger
 
 
@@ -49,15 +49,55 @@ def start_enrich_stream(feed_rows: DataFrame, dimension: DataFrame, out_path: st
                         available_now).start()
 
 
+class FoldedFeed:
+    """Generations of the feed folded per key, each covering every feed day up to its own day.
+
+    Each generation is written once to its own folder and recorded in
+    ``through`` only after its write completed, so the newest recorded
+    generation is always whole, whatever stopped an earlier run.  Old
+    generations are kept: they are the dimension as of their day.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.through_path = f"{self.root}/through"
+
+    def last_day(self) -> str | None:
+        if not storage.path_exists(self.spark, self.through_path):
+            return None
+        return self.spark.read.parquet(self.through_path).agg(F.max(DAY)).first()[0]
+
+    def read(self, day: str) -> DataFrame:
+        return storage.read_parquet(self.spark, f"{self.root}/generations/{day}", DIMENSION)
+
+    def advance(self, feed: DataFrame, through: str | None, target: str) -> None:
+        """Fold feed days after ``through`` up to ``target`` into a new generation."""
+        cols = [MOVIE_KEY, *MOVIE_ATTRS]
+        if through is None:
+            folded = reduce_greatest(feed.where(F.col(DAY) <= target).select(*cols), [MOVIE_KEY], MOVIE_ATTRS)
+        else:
+            rows = feed.where((F.col(DAY) > through) & (F.col(DAY) <= target))
+            folded = merge_dimension(self.read(through), rows, MOVIE_KEY, MOVIE_ATTRS)
+        storage.write_table(folded, f"{self.root}/generations/{target}")
+        record = self.spark.createDataFrame([(target,)], f"{DAY} string")
+        storage.write_table(record, self.through_path, mode="append")
+
+
 def start_movies_after_on_markers(markers: DataFrame, feed: DataFrame, root: str, checkpoint: str,
                                   available_now: bool = True) -> StreamingQuery:
     """Run the downstream meta and movie outputs when a day's ingest marker arrives.
 
     A day already marked done downstream is never run again, so later
-    markers for it and replayed batches trigger nothing.
+    markers for it and replayed batches trigger nothing.  Each run starts
+    from the newest folded generation and reads only the feed days after
+    it, so a daily marker costs one day of feed, not the whole history.  A
+    marker for a day at or before that generation (a late upstream day)
+    folds the feed again from its first day.
     """
     spark: SparkSession = markers.sparkSession
     done_path = f"{root}/done"
+    folded = FoldedFeed(spark, f"{root}/folded")
 
     def on_markers(batch: DataFrame, batch_id: int) -> None:
         arrived = batch.where(F.col("dataset") == UPSTREAM).select(DAY).distinct()
@@ -65,9 +105,18 @@ def start_movies_after_on_markers(markers: DataFrame, feed: DataFrame, root: str
             processed = spark.read.parquet(done_path).where(F.col("dataset") == DOWNSTREAM).select(DAY)
             arrived = arrived.join(processed, DAY, "left_anti")
         new_days = [r[DAY] for r in arrived.collect()]
-        if new_days:
-            days = spark.createDataFrame([(d,) for d in new_days], f"{DAY} string")
-            run_movies_after(spark, feed.where(F.col(DAY) <= max(new_days)), days, root)
+        if not new_days:
+            return
+        days = spark.createDataFrame([(d,) for d in new_days], f"{DAY} string")
+        target = max(new_days)
+        through = folded.last_day()
+        if through is not None and min(new_days) > through:
+            window = feed.where((F.col(DAY) > through) & (F.col(DAY) <= target))
+            run_movies_after(spark, window, days, root, start=folded.read(through))
+        else:
+            run_movies_after(spark, feed.where(F.col(DAY) <= target), days, root)
+        if through is None or target > through:
+            folded.advance(feed, through, target)
 
     return with_trigger(markers.writeStream.foreachBatch(on_markers)
                         .option("checkpointLocation", checkpoint), available_now).start()

@@ -161,6 +161,33 @@ def test_markers_fold_only_new_days_and_match_one_batch_run(spark):
     assert meta_day4 == {"m1": ("Y", "K"), "m2": ("N", "K"), "m3": (None, None), None: ("Y", "J")}
 
 
+def test_markers_recover_when_a_run_stopped_before_its_fold_advanced(spark):
+    root = tempfile.mkdtemp(prefix="tidemark-stream-")
+    feed = spark.createDataFrame([
+        feed_row("20240101", "m1", "N", None, "2024-01-02 01:00:00"),
+        feed_row("20240102", "m2", None, "K", "2024-01-03 01:00:00"),
+        feed_row("20240103", "m1", None, "F", "2024-01-04 01:00:00"),
+        feed_row("20240104", "m2", "Y", None, "2024-01-05 01:00:00")], DAILY_FEED)
+    land(spark, [("dailyboxoffice", "20240101", utc("2024-01-02 01:30:00")),
+                 ("dailyboxoffice", "20240102", utc("2024-01-03 01:30:00"))], DONE_LEDGER, f"{root}/landing")
+    stream = landing_stream(spark, f"{root}/landing", DONE_LEDGER, files_per_batch=1)
+    await_all([feed_streams.start_movies_after_on_markers(stream, feed, f"{root}/out", f"{root}/ckpt")])
+    # Day 20240103 was written and marked done by a run that stopped before folding it in.
+    day3 = spark.createDataFrame([("20240103",)], "dt string")
+    run_movies_after(spark, feed.where("dt <= '20240103'"), day3, f"{root}/out")
+    land(spark, [("dailyboxoffice", "20240104", utc("2024-01-05 01:30:00"))], DONE_LEDGER, f"{root}/landing")
+    stream = landing_stream(spark, f"{root}/landing", DONE_LEDGER, files_per_batch=1)
+    await_all([feed_streams.start_movies_after_on_markers(stream, feed, f"{root}/out", f"{root}/ckpt")])
+    all_days = spark.createDataFrame([(d,) for d in ("20240101", "20240102", "20240103", "20240104")], "dt string")
+    run_movies_after(spark, feed, all_days, f"{root}/batch")
+
+    def rows(df):
+        return Counter(tuple(r) for r in df.collect())
+
+    assert rows(read_meta_outputs(spark, f"{root}/out")) == rows(read_meta_outputs(spark, f"{root}/batch"))
+    assert rows(read_movie_outputs(spark, f"{root}/out")) == rows(read_movie_outputs(spark, f"{root}/batch"))
+
+
 def response(rid, fetched, status, items, page=1):
     body = '{"result":{"items":[%s]}}' % ",".join('{"movieCd":"%s"}' % i for i in items) if items is not None else "{"
     return (rid, "20240101", None, None, page, utc(fetched), status, body)

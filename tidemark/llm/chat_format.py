@@ -73,8 +73,8 @@ def format_conversations(turns: DataFrame, tokenizer_path: str) -> DataFrame:
 
     Returns conv_id, part, text, ids, loss (for each id, whether it is learned)
     and loss_spans (the learned characters).  Turns are ordered by turn, then
-    role and text; NULL roles and texts are empty, and rows with a NULL conv_id
-    are one conversation.  A very long conversation has several parts in
+    role and text, with NULL last; NULL roles and texts are empty, and rows with
+    a NULL conv_id are one conversation.  A very long conversation has several parts in
     consecutive rows, so no task holds one whole.  An empty table gives an
     empty result.
     """
@@ -112,7 +112,7 @@ def format_conversations(turns: DataFrame, tokenizer_path: str) -> DataFrame:
             yield encoded(waiting)
 
     ordered = (turns.select(F.col("conv_id").cast("long"), "turn", "role", "text").repartition("conv_id")
-               .sortWithinPartitions("conv_id", "turn", "role", "text"))
+               .sortWithinPartitions("conv_id", *[F.col(c).asc_nulls_last() for c in ("turn", "role", "text")]))
     return ordered.mapInArrow(render, PARTS)
 
 

@@ -6,10 +6,12 @@ similarity sketch: rounds of hashing throw every shingle into a bin until all
 bins are filled, which takes about as long as reading the set once.  Sketches
 are cut into bands; classes that share a band are candidates.
 
-Only links that can join two groups are looked at.  Each class is first
-compared with one partner, its groups are joined up, and only bands that still
-hold several groups are searched further.  A crowd of near copies thus costs
-about one comparison a member rather than one for each pair.
+Only links that can join two groups are looked at.  In each band, the member
+with the most company serves as hub.  Members are compared with their hubs
+first and joined up.  Two members that a hub does not join can only be linked
+if they differ from it in the same way, so shared differences lead to the
+links that are left.  A crowd of near copies thus costs about one comparison a
+member rather than one for each pair.
 """
 
 from __future__ import annotations
@@ -138,6 +140,13 @@ def _sketch_documents(docs: DataFrame, words: int) -> DataFrame:
         sketch, "doc_id long, n_shingles long, digest binary, bands array<long>")
 
 
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) with the shingle sets of both."""
+    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a"), F.col("n").alias("n_a"))
+    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b"), F.col("n").alias("n_b"))
+    return pairs.join(left, "a").join(right, "b")
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets have at least ``percent`` similarity."""
     def compare(batches):
@@ -151,11 +160,56 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    near = F.col("n_a") * 100 >= F.col("n_b") * percent, F.col("n_b") * 100 >= F.col("n_a") * percent
-    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a"), F.col("n").alias("n_a"))
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b"), F.col("n").alias("n_b"))
-    return (pairs.join(left, "a").join(right, "b").filter(near[0] & near[1]).select("a", "b", "set_a", "set_b")
-            .mapInArrow(compare, "a long, b long"))
+    similar_sizes = (F.col("n_a") * 100 >= F.col("n_b") * percent) & (F.col("n_b") * 100 >= F.col("n_a") * percent)
+    return _with_sets(pairs, sets).filter(similar_sizes).select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long")
+
+
+def difference_prefixes(hub: np.ndarray, own: np.ndarray, percent: int) -> tuple[bool, np.ndarray, np.ndarray]:
+    """Which differences from a hub could betray a link between two sets that the hub does not join.
+
+    With s the sizes' sum, two sets are linked when they differ in at most g*s
+    shingles, g = (100 - percent) / (100 + percent).  Let D be a set's
+    differences from the hub.  Two linked sets share (|Dx| + |Dy| - g*s) / 2 of
+    them, so the first few of each D, in a common order, must have one in common.
+    Shingles that the hub lacks come first, as they are rare.
+
+    Returns whether the hub is linked itself, the differences to compare with
+    sets that are not linked with the hub, and those to compare with sets that are.
+    """
+    lacking, extra = np.setdiff1d(hub, own, assume_unique=True), np.setdiff1d(own, hub, assume_unique=True)
+    differing = np.concatenate([extra, lacking])
+    shared = len(own) - len(extra)
+    linked = 100 * shared >= percent * (len(own) + len(lacking))
+    g = (100 - percent) / (100 + percent)
+    excess = len(differing) - g * len(own)
+    with_apart = len(differing) - int(np.floor((excess + g * len(hub)) / 2 - 1e-9))
+    with_linked = 0 if linked else len(differing) + 1 - max(1, int(np.ceil((excess - g * len(hub)) / 2 - 1e-9)))
+    return linked, differing[:with_apart], differing[:with_linked]
+
+
+def _unjoined_pairs(stars: DataFrame, sets: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different groups around the same hub that may be linked, given stars (a: the hub, b)."""
+    def compare(batches):
+        for batch in batches:
+            found = [difference_prefixes(np.frombuffer(h.as_buffer(), np.uint64), np.frombuffer(x.as_buffer(), np.uint64), percent)
+                     for h, x in zip(batch.column("set_a"), batch.column("set_b"), strict=True)]
+            lists = [pa.array([f[i].view(np.int64) for f in found], pa.list_(pa.int64())) for i in (1, 2)]
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), batch.column("component"),
+                                              pa.array([f[0] for f in found], pa.bool_()), *lists],
+                                             names=["hub", "id", "component", "linked", "with_apart", "with_linked"])
+
+    columns = _with_sets(stars.join(nodes.withColumnRenamed("id", "b"), "b"), sets).select("a", "b", "component", "set_a", "set_b")
+    around = stored(columns.mapInArrow(compare, "hub long, id long, component long, linked boolean, "
+                                                "with_apart array<long>, with_linked array<long>"), "hub-differences")
+
+    def rows(kept: DataFrame, differences: str, suffix: str) -> DataFrame:
+        return kept.select("hub", F.explode(differences).alias("difference"), F.col("id").alias("id" + suffix),
+                           F.col("component").alias("component" + suffix))
+
+    apart, joined = around.filter("not linked"), around.filter("linked")
+    pairs = (rows(apart, "with_apart", "_x").join(rows(apart, "with_apart", "_y"), ["hub", "difference"]).filter("id_x < id_y")
+             .unionByName(rows(apart, "with_linked", "_x").join(rows(joined, "with_apart", "_y"), ["hub", "difference"])))
+    return pairs.filter("component_x != component_y").select(F.col("id_x").alias("a"), F.col("id_y").alias("b")).distinct()
 
 
 def connected(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -198,8 +252,13 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     first = sketches.select("doc_id", "digest", "bands").join(
         classes, (F.col("doc_id") == F.col("id")) & (sketches["digest"] == classes["digest"]), "left_semi")
     members = first.select(F.col("doc_id").alias("id"), F.explode("bands").alias("band"))
-    crowded = members.groupBy("band").agg(F.min("id").alias("hub"), F.max("id").alias("other")).filter("hub < other")
-    members = stored(members.join(crowded.select("band", "hub"), "band").distinct(), "band-members")
+    crowded = members.groupBy("band").agg(F.min("id").alias("least"), F.max("id").alias("most"), F.count(F.lit(1)).alias("crowd"))
+    members = stored(members.join(crowded.filter("least < most").select("band", "crowd"), "band"), "band-members")
+    # The hub of a band is its member with the most company: of a crowd of near copies, the original.
+    company = members.groupBy("id").agg(F.sum("crowd").alias("company"))
+    ranked = members.join(company, "id").select("band", "id", F.struct(-F.col("company"), F.col("id").alias("hub")).alias("rank"))
+    members = stored(ranked.join(ranked.groupBy("band").agg(F.min("rank").alias("first")), "band")
+                     .select("band", "id", "first"), "band-hubs")
 
     wanted = members.select("id").distinct()
     def shingle(batches):
@@ -212,30 +271,19 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     sets = stored(texts.mapInArrow(shingle, "id long, n long, shingles binary").dropDuplicates(["id"]), "shingle-sets")
 
     nodes = wanted.withColumn("component", F.col("id")).checkpoint()
-    tried = None
-    for step in ("one partner", "hubs", "all"):
-        grouped = members.join(nodes, "id")
-        if step == "one partner":
-            pairs = members.filter("hub < id").groupBy("id").agg(F.min("hub").alias("hub"))
-            pairs = pairs.select(F.col("hub").alias("a"), F.col("id").alias("b"))
-        elif step == "hubs":
-            hubs = nodes.select(F.col("id").alias("hub"), F.col("component").alias("hub_component"))
-            pairs = (grouped.join(hubs, "hub").filter("component != hub_component")
-                     .groupBy(F.col("hub").alias("a"), F.col("id").alias("b")).count().filter(F.col("count") >= SHARED_BANDS).select("a", "b"))
-        else:
-            split = (grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                     .filter("low < high").select("band"))
-            apart = grouped.join(split, "band").select("band", "id", "component")
-            other = apart.select("band", F.col("id").alias("b"), F.col("component").alias("other"))
-            pairs = (apart.join(other, "band").filter("id < b and component != other")
-                     .groupBy(F.col("id").alias("a"), "b").count().filter(F.col("count") >= SHARED_BANDS).select("a", "b"))
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "candidate-pairs")
-        if pairs.isEmpty():
-            continue
-        tried = pairs if tried is None else tried.unionByName(pairs)
-        nodes = connected(nodes, _confirmed(pairs, sets, percent))
+    closest = members.groupBy("id").agg(F.min("first").alias("first")).select(F.col("first.hub").alias("a"), F.col("id").alias("b"))
+    nodes = connected(nodes, _confirmed(closest.filter("a != b"), sets, percent))
+
+    # Bands that still hold several groups: compare their hubs with all members, then members with each other.
+    grouped = members.join(nodes, "id")
+    split = (grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .filter("low < high").select("band"))
+    open_ = grouped.join(split, "band").select("id", F.col("first.hub").alias("hub"))
+    several = open_.groupBy("id").count().filter(F.col("count") >= SHARED_BANDS).select("id")
+    stars = stored(open_.join(several, "id").filter("hub != id").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(), "hub-pairs")
+    if not stars.isEmpty():
+        nodes = connected(nodes, _confirmed(stars, sets, percent))
+        nodes = connected(nodes, _confirmed(_unjoined_pairs(stars, sets, nodes, percent), sets, percent))
     groups = classes.join(nodes, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
     out = sketches.select("doc_id", "n_shingles", "digest").join(groups, "digest", "left")
     component = F.coalesce("component", "doc_id")

@@ -180,10 +180,11 @@ def difference_prefixes(hub: np.ndarray, own: np.ndarray, percent: int) -> tuple
     differing = np.concatenate([extra, lacking])
     shared = len(own) - len(extra)
     linked = 100 * shared >= percent * (len(own) + len(lacking))
-    g = (100 - percent) / (100 + percent)
-    excess = len(differing) - g * len(own)
-    with_apart = len(differing) - int(np.floor((excess + g * len(hub)) / 2 - 1e-9))
-    with_linked = 0 if linked else len(differing) + 1 - max(1, int(np.ceil((excess - g * len(hub)) / 2 - 1e-9)))
+    # Whole numbers, in units of g's denominator, keep the bounds exact.
+    low, high = 100 - percent, 100 + percent
+    excess = high * len(differing) - low * len(own)
+    with_apart = len(differing) - (excess + low * len(hub)) // (2 * high)
+    with_linked = 0 if linked else len(differing) + 1 - max(1, -((low * len(hub) - excess) // (2 * high)))
     return linked, differing[:with_apart], differing[:with_linked]
 
 

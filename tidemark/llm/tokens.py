@@ -75,6 +75,8 @@ class SegmentEncoder:
         if len(self.spaced) + len(self.bare) > MAX_CACHED:
             self._reset()
         texts = pc.fill_null(texts, "")
+        if not self.keeps_spaces:
+            texts = pc.replace_substring(texts, "\n", " ")
         lists = pc.split_pattern(texts, " ")
         starts = lists.offsets.to_numpy().astype(np.int64)
         coded = lists.flatten().dictionary_encode()

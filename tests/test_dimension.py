@@ -135,3 +135,14 @@ def test_backfill_resumes_and_matches_one_fold(spark, sf_small):
     reports = store.read_reports().orderBy("dt").collect()
     assert all(a.n_merged == b.n_previous for a, b in zip(reports, reports[1:]))
     assert reports[0].n_previous == dimension.meta_table(spark, sf_small).count()
+
+
+def test_backfill_folds_in_a_day_that_loads_late(spark):
+    store = new_store(spark)
+    store.install(dim(spark, PREVIOUS))
+    days = [("20240101", "m5", "Y", None), ("20240103", "m6", None, "K"), ("20240102", "m7", "N", "F")]
+    feed = spark.createDataFrame(days, "dt string, movieCd string, multiMovieYn string, repNationCd string")
+    store.backfill(feed.where("dt != '20240102'"), "20240101", "20240131")
+    store.backfill(feed, "20240101", "20240131")
+    assert store.applied_days() == ["20240101", "20240102", "20240103"]
+    assert rows(store.read_current()) == set(PREVIOUS) | {d[1:] for d in days}

@@ -41,6 +41,16 @@ def test_every_response_gets_one_outcome(spark):
                    5: ("used", 1, 1), 6: ("used", 0, 1), 7: ("malformed", None, 1)}
 
 
+def test_text_after_the_json_value_makes_a_body_malformed(spark):
+    # Bodies made up for the test: one good value, then more text.
+    good = body([ITEM])
+    bodies = [good + " trailing", good + good, good + "}", good + ",1", f" {good}\n"]
+    rows = [(i, "20240101", "repNationCd", f"v{i}", 1, utc("2024-01-02 01:00:00"), 200, b) for i, b in enumerate(bodies)]
+    base = table_folder(spark, {"api_responses": rows})
+    got = {r.response_id: r.outcome for r in boxoffice.response_validation(spark, base).collect()}
+    assert [got[i] for i in range(5)] == ["malformed"] * 4 + ["used"]
+
+
 def test_records_are_typed_and_tagged(spark):
     base = table_folder(spark, {"api_responses": RESPONSES})
     got = sorted(boxoffice.records_to_rows(spark, base).collect(), key=lambda r: (r.param_name or "", r.audiCnt or 0))

@@ -48,6 +48,14 @@ def test_hour_csv_folders_read_and_type_like_pandas(spark):
     assert {r.hour_path for r in only_one.collect()} == {"2025/03/12/01"}
 
 
+def test_a_line_with_only_a_name_has_no_value(spark):
+    folder = Path(tempfile.mkdtemp(prefix="tidemark-csv-")) / "2025/03/12/02"
+    folder.mkdir(parents=True)
+    (folder / "data.csv").write_text("name,value\nalone\na,1\n")
+    read = csv_files.read_hour_csvs(spark, str(folder / "data.csv")).collect()
+    assert {(r.name, r.value) for r in read} == {("alone", None), ("a", "1")}
+
+
 def test_counts_csv_reads_back_to_the_same_rows(spark):
     root = Path(tempfile.mkdtemp(prefix="tidemark-csv-"))
     write_hours(root)

@@ -29,6 +29,15 @@ def test_value_typing_and_reject_reasons(spark):
     assert set(scanned) | set(rejected) == {r[0] for r in rows}
 
 
+def test_a_final_line_break_is_part_of_the_value(spark):
+    # Values made up for the test: digits followed by characters that end a line.
+    texts = ["12\n", "12\u0085", "12\r\n", "12"]
+    rows = [(i, "2025/03/12/00", "a", v, utc("2025-03-11 16:00:00")) for i, v in enumerate(texts)]
+    base = table_folder(spark, {"hourly_rows": rows})
+    assert {r.row_id: r.value for r in hourly.csv_scan(spark, base).collect()} == {3: 12}
+    assert {r.reason for r in hourly.csv_rejects(spark, base).collect()} == {"not_integer"}
+
+
 def test_name_tokens_match_whole_and_case_sensitively(spark):
     names = ["NA", "na", "Null ", "null", "none", "None", " load", "load", "#N/A N/A", "-nan", "nan "]
     rows = [(i, "2025/03/12/00", n, "1", utc("2025-03-11 16:00:00")) for i, n in enumerate(names)]

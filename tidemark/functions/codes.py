@@ -13,10 +13,10 @@ NATION_CODES = ("K", "F")
 def is_calendar_day(day: Column) -> Column:
     """True when text is a real calendar date written ``yyyyMMdd``."""
     parsed = F.try_to_date(day, "yyyyMMdd")
-    return F.coalesce(day.rlike(r"^[0-9]{8}$") & parsed.isNotNull()
+    return F.coalesce(day.rlike(r"^[0-9]{8}\z") & parsed.isNotNull()
                       & (F.date_format(parsed, "yyyyMMdd") == day), F.lit(False))
 
 
 def is_movie_code(code: Column) -> Column:
     """True when the movie code is exactly eight ASCII digits."""
-    return F.coalesce(code.rlike(r"^[0-9]{8}$"), F.lit(False))
+    return F.coalesce(code.rlike(r"^[0-9]{8}\z"), F.lit(False))

@@ -55,7 +55,7 @@ def run_stamp(local: Column) -> Column:
 
 def hour_path_start(hour_path: Column) -> Column:
     """Wall-clock start (TIMESTAMP_NTZ) of a ``yyyy/MM/dd/HH`` key; NULL if malformed."""
-    ok = hour_path.rlike(r"^[0-9]{4}/[0-9]{2}/[0-9]{2}/[0-9]{2}$")
+    ok = hour_path.rlike(r"^[0-9]{4}/[0-9]{2}/[0-9]{2}/[0-9]{2}\z")
 
     def part(pos: int, length: int) -> Column:
         return F.substring(hour_path, pos, length).try_cast("int")

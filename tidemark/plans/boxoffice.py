@@ -62,10 +62,14 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     Copies of a stored fetch share the request, so every window below is
     partitioned by the request (plus finer keys) and the rows shuffle once.
     """
+    responses = responses.repartition(*REQUEST)
     copy = Window.partitionBy(*REQUEST, "response_id")
     first_copy = copy.orderBy("fetched_at")
-    parsed = F.when(F.col("status") == 200, F.try_parse_json("body"))
-    items = F.try_variant_get(parsed, "$.result.items", "array<variant>")
+    # The parser stops after the first value. Inside an array with an end mark, anything that follows shows.
+    framed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(',"end"]')))
+    whole = F.when(F.size(F.try_variant_get(framed, "$", "array<variant>")) == 2, framed)
+    parsed = F.when(F.col("status") == 200, whole)
+    items = F.try_variant_get(parsed, "$[0].result.items", "array<variant>")
     deduped = (responses
                .withColumn("n_copies", F.count(F.lit(1)).over(copy))
                .withColumn("_copy", F.row_number().over(first_copy))

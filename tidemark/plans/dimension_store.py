@@ -183,20 +183,20 @@ class DimensionStore:
 
     def backfill(self, feed: DataFrame, first_day: str, last_day: str,
                  days_per_run: int = 92) -> None:
-        """Fold every feed day of a range in day order, resuming after the last applied day.
+        """Fold every feed day of a range that is not applied yet, in day order.
 
         Days are applied in runs of ``days_per_run`` consecutive feed days.  A
         run starts from the stored generation, stores each day's change set
         (``history``) and growth report, replaces the live dimension with the
         state after its last day and finally records its days as applied.  A
-        stopped backfill resumes at the first day not yet applied.
+        stopped backfill resumes at the first day not yet applied, and a day that
+        loads late is folded in by the next run: the fold does not depend on order.
         """
         checkpoint_dir(self.spark)
         in_range = feed.where(F.col(DAY).between(first_day, last_day))
         days = sorted(r[DAY] for r in in_range.select(DAY).distinct().collect())
-        done = self.applied_days()
-        if done:
-            days = [d for d in days if d > done[-1]]
+        done = set(self.applied_days())
+        days = [d for d in days if d not in done]
         for i in range(0, len(days), days_per_run):
             self._apply_days(in_range, days[i:i + days_per_run])
 

@@ -26,12 +26,15 @@ def hour_paths(root: str, hours: Sequence[str], file_name: str = "data.csv") ->
 
 def read_hour_csvs(spark: SparkSession, paths: Sequence[str] | str,
                    columns: Sequence[str] = ("name", "value")) -> DataFrame:
-    """Read headed CSV files as text columns plus ``hour_path`` taken from each file's folder."""
+    """Read headed CSV files as text columns plus ``hour_path`` taken from each file's folder.
+
+    A line with fewer fields than columns has NULL in the missing ones.
+    """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     rows = (spark.read.schema(schema)
             .option("header", True).option("escape", '"').option("multiLine", True)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("mode", "FAILFAST")
+            .option("mode", "PERMISSIVE")
             .csv(list(paths) if not isinstance(paths, str) else paths))
     hour = F.regexp_extract(F.col("_metadata.file_path"), HOUR_IN_PATH, 1)
     return rows.select(F.when(hour != "", hour).alias("hour_path"), *columns)

@@ -28,26 +28,28 @@ def assign_shards(rows: DataFrame, keys: Sequence[str], size: str, limit: int) -
     ``size`` names a column of non-negative sizes; NULL counts as 0.  No shard
     exceeds ``limit`` unless a single row does.  Rows whose keys are equal
     share a hash, so where they alone exceed the limit, they are told apart by
-    a copy number.  An empty table gives an empty result.
+    a copy number.  Input columns named like the two new ones are replaced.  An
+    empty table gives an empty result.
     """
     spread, shards = _split(rows, [F.col(k) for k in keys], size, limit)
     crowded = shards.filter("total > %d and n > 1" % limit)
     if crowded.isEmpty():
         return spread
-    same = spread.join(crowded.select("shard"), "shard", "left_semi").select(*rows.columns)
-    copies = (same.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
-              .select(*rows.columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")))
-    again, _ = _split(copies, [F.hash(*keys), F.xxhash64(F.col("_copy"), *rows.columns)], size, limit)
+    columns = [c for c in rows.columns if c not in ("shard", "shard_size")]
+    same = spread.join(crowded.select("shard"), "shard", "left_semi").select(*columns)
+    copies = (same.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+              .select(*columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")))
+    again, _ = _split(copies, [F.hash(*keys), F.xxhash64(F.col("_copy"), *columns)], size, limit)
     again = again.withColumn("shard", F.concat(F.lit("r"), "shard")).drop("_copy")
     return spread.join(crowded.select("shard"), "shard", "left_anti").select(*again.columns).unionByName(again)
 
 
 def _split(rows: DataFrame, keys: Sequence[Column], size: str, limit: int) -> tuple[DataFrame, DataFrame]:
     """Rows with shard and shard_size, and the shards (shard, total, n)."""
-    columns = rows.columns
-    at = rows.withColumns({"_hash": F.xxhash64(*keys), "_prefix": F.lit("")})
-    bytes_ = F.coalesce(F.col(size), F.lit(0)).cast("long")
-    total = at.agg(F.sum(bytes_)).first()[0] or 0
+    columns = [F.col(f"row.`{c}`").alias(c) for c in rows.columns if c not in ("shard", "shard_size")]
+    at = rows.select(F.struct(*rows.columns).alias("row"), F.xxhash64(*keys).alias("_hash"),
+                     F.coalesce(F.col(size), F.lit(0)).cast("long").alias("_size"), F.lit("").alias("_prefix"))
+    total = at.agg(F.sum("_size")).first()[0] or 0
     bits = min(20, max(1, math.ceil(math.log2(max(total, 1) / limit)) if total > limit else 0) + SPARE_BITS)
     done = None
     depth = 0
@@ -55,7 +57,7 @@ def _split(rows: DataFrame, keys: Sequence[Column], size: str, limit: int) -> tu
         width = min(bits, HASH_BITS - depth)
         slot = F.shiftrightunsigned(F.shiftleft(F.col("_hash"), depth), HASH_BITS - width)
         at = at.withColumn("_slot", F.lpad(F.conv(slot.cast("string"), 10, 2), width, "0"))
-        slots = (at.groupBy("_prefix", "_slot").agg(F.sum(bytes_).alias("size"), F.count(F.lit(1)).alias("n"))
+        slots = (at.groupBy("_prefix", "_slot").agg(F.sum("_size").alias("size"), F.count(F.lit(1)).alias("n"))
                  .checkpoint())
         directory = _directory(slots, width, limit, last=depth + width >= HASH_BITS).checkpoint()
         at = at.join(directory, ["_prefix", "_slot"])
@@ -65,7 +67,7 @@ def _split(rows: DataFrame, keys: Sequence[Column], size: str, limit: int) -> tu
         shards = leaves if depth == 0 else shards.unionByName(leaves)
         if directory.filter("open").isEmpty():
             return done, shards
-        at = at.filter("open").select(*columns, "_hash", F.col("leaf").alias("_prefix"))
+        at = at.filter("open").select("row", "_hash", "_size", F.col("leaf").alias("_prefix"))
         depth, bits = depth + width, 8
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.dimension import daily_states, merge_dimension, new_keys_per_day
 from tidemark.plans import dimension
 from tidemark.plans.dimension_store import DimensionStore, GrowthCheckFailed
+from tidemark.sources import storage
 from tidemark.sources.tables import DIMENSION
 
 PREVIOUS = [("m1", "Y", None), ("m2", "N", "F"), ("m3", None, None), (None, "N", None)]
@@ -146,3 +147,52 @@ def test_backfill_folds_in_a_day_that_loads_late(spark):
     store.backfill(feed, "20240101", "20240131")
     assert store.applied_days() == ["20240101", "20240102", "20240103"]
     assert rows(store.read_current()) == set(PREVIOUS) | {d[1:] for d in days}
+
+
+FEED_TYPE = "dt string, movieCd string, multiMovieYn string, repNationCd string"
+
+
+def test_backfill_keeps_every_days_dimension_readable(spark):
+    days = [("20240101", "m5", "Y", None), ("20240103", "m5", None, "K"), ("20240102", "m5", "Z", "F"),
+            ("20240103", "m6", "N", None)]
+    feed = spark.createDataFrame(days, FEED_TYPE)
+    store = new_store(spark)
+    store.install(dim(spark, PREVIOUS))
+    store.backfill(feed.where("dt != '20240102'"), "20240101", "20240131")
+    store.backfill(feed, "20240101", "20240131")
+    for day in ("20240101", "20240102", "20240103"):
+        expected = merge_dimension(dim(spark, PREVIOUS), feed.where(F.col("dt") <= day))
+        assert rows(store.read_day(day)) == rows(expected)
+
+
+def test_backfill_stopped_before_any_write_resumes_with_unchanged_reports(spark, monkeypatch):
+    feed = spark.createDataFrame([("20240101", "m5", "Y", None), ("20240102", "m6", None, "K"),
+                                  ("20240102", "m5", None, "F")], FEED_TYPE)
+    reports = {("20240101", 4, 1, 5, True), ("20240102", 5, 2, 6, True)}
+    real = {name: getattr(storage, name) for name in ("write_table", "write_partitions")}
+    stopped, stop_at = True, 0
+    while stopped:
+        store = new_store(spark)
+        store.install(dim(spark, PREVIOUS))
+        writes = iter(range(100))
+
+        def guarded(name):
+            def write(*args, **kwargs):
+                if next(writes) == stop_at:
+                    raise KeyboardInterrupt
+                return real[name](*args, **kwargs)
+            return write
+
+        for name in real:
+            monkeypatch.setattr(storage, name, guarded(name))
+        try:
+            store.backfill(feed, "20240101", "20240131")
+            stopped = False
+        except KeyboardInterrupt:
+            stop_at += 1
+        monkeypatch.undo()
+        store.backfill(feed, "20240101", "20240131")
+        assert {tuple(r) for r in store.read_reports().collect()} == reports
+        assert rows(store.read_current()) == rows(merge_dimension(dim(spark, PREVIOUS), feed))
+        assert store.applied_days() == ["20240101", "20240102"]
+    assert stop_at > 5

@@ -114,3 +114,23 @@ def test_value_quantiles_within_rank_error(spark, sf_medium):
             hi = sum(v <= got for v in vs)
             slack = max(1, 0.01 * len(vs))
             assert hi >= lo and lo - slack <= target <= hi + slack, (r.name, q, got)
+
+
+def test_hourly_job_rerun_replaces_outputs_of_hours_left_without_rows(spark):
+    landed = utc("2025-03-11 16:10:00")
+    root = tempfile.mkdtemp(prefix="tidemark-hourly-")
+
+    def run(rows):
+        hourly_job.run_hourly_counts(spark, hourly.hourly_rows(spark, table_folder(spark, {"hourly_rows": rows})), root)
+        typed = {(r.hour_path, r.row_id) for r in hourly_job.read_typed_hours(spark, f"{root}/typed").collect()}
+        rejects = {(r.hour_path, r.row_id) for r in spark.read.parquet(f"{root}/rejects").collect()}
+        lines = {h: "".join(open(f).read() for f in glob.glob(f"{root}/counts/hour_path=2025%2F03%2F12%2F{h}/part-*"))
+                 for h in ("00", "01", "02")}
+        return typed, rejects, lines
+
+    h0, h1, h2 = ("2025/03/12/00", "2025/03/12/01", "2025/03/12/02")
+    header = "name,value,count\n"
+    assert run([(1, h0, "a", "1", landed), (2, h1, "b", "x", landed), (3, h2, "c", "3", landed)]) == (
+        {(h0, 1), (h2, 3)}, {(h1, 2)}, {"00": header + "a,1,1\n", "01": header, "02": header + "c,3,1\n"})
+    assert run([(4, h0, "a", "x", landed), (5, h1, "b", "2", landed)]) == (
+        {(h1, 5), (h2, 3)}, {(h0, 4)}, {"00": header, "01": header + "b,2,1\n", "02": header + "c,3,1\n"})

@@ -75,9 +75,9 @@ def test_reload_replaces_one_day_and_empties_a_day_without_rows(spark):
         return {r.dt: r.n for r in table.groupBy("dt").agg(F.count(F.lit(1)).alias("n")).collect()}
 
     assert stored() == {"20240101": 3, "20240105": 3}
-    boxoffice.replace_days(spark, rows, path, ["dt"], ["20240101"])
+    storage.replace_partitions(rows, path, ["dt"], ["20240101"])
     assert stored() == {"20240101": 3, "20240105": 3}
-    boxoffice.replace_days(spark, rows.where("false"), path, ["dt"], ["20240105"])
+    storage.replace_partitions(rows.where("false"), path, ["dt"], ["20240105"])
     assert stored() == {"20240101": 3}
 
 
@@ -97,6 +97,14 @@ def test_ingest_marks_only_days_with_rows(spark):
     assert quarantined == {3, 4, 7}
 
 
+def test_ingest_rerun_without_failures_clears_the_quarantine(spark):
+    root = tempfile.mkdtemp(prefix="tidemark-ingest-")
+    for rows in (RESPONSES, [r for r in RESPONSES if r[0] in (1, 2)]):
+        boxoffice.run_ingest(spark, boxoffice.responses_table(spark, table_folder(spark, {"api_responses": rows})), root)
+    left = storage.read_parquet(spark, f"{root}/quarantine").where("dt = '20240101'")
+    assert left.count() == 0
+
+
 def test_movies_after_outputs_follow_markers(spark, sf_small):
     root = tempfile.mkdtemp(prefix="tidemark-after-")
     feed_df = feed.feed_table(spark, sf_small)

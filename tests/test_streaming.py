@@ -59,15 +59,41 @@ def test_on_time_counts_leave_out_late_rows(spark):
     assert sorted(r.row_id for r in spark.read.parquet(f"{root}/late").collect()) == [6]
 
 
+def test_on_time_counts_keep_rows_after_one_lands_before_its_hour(spark):
+    root = tempfile.mkdtemp(prefix="tidemark-stream-")
+    early = [(1, "2025/03/20/00", "z", "9", utc("2025-03-11 16:00:00"))]
+    first, second = hourly_batches()
+    for rows in (early + first, second):
+        land(spark, rows, HOURLY_ROWS, f"{root}/landing")
+        stream = landing_stream(spark, f"{root}/landing", HOURLY_ROWS, files_per_batch=1)
+        await_all(hourly_streams.start_on_time_counts(stream, f"{root}/counts", f"{root}/late", f"{root}/ckpt"))
+    counts = {(r.hour_path, r.name, r.value): r["count"]
+              for r in hourly_streams.read_counts(spark, f"{root}/counts").collect()}
+    assert counts == {("2025/03/20/00", "z", 9): 1, ("2025/03/12/00", "a", 1): 3,
+                      ("2025/03/12/01", "a", 2): 1, ("2025/03/12/05", "c", 3): 1}
+
+
+def test_counts_upsert_adds_rows_of_a_new_stream_to_an_existing_table(spark):
+    root = tempfile.mkdtemp(prefix="tidemark-stream-")
+    for name, rows in zip(("old", "new"), hourly_batches()):
+        land(spark, rows, HOURLY_ROWS, f"{root}/landing-{name}")
+        for _ in range(2):
+            stream = landing_stream(spark, f"{root}/landing-{name}", HOURLY_ROWS)
+            await_all([hourly_streams.start_counts_upsert(stream, f"{root}/counts", f"{root}/ckpt-{name}")])
+    counts = {(r.hour_path, r.name, r.value): r["count"]
+              for r in hourly_streams.read_counts(spark, f"{root}/counts").collect()}
+    assert counts == {("2025/03/12/00", "a", 1): 4, ("2025/03/12/01", "a", 2): 1, ("2025/03/12/05", "c", 3): 1}
+
+
 def test_counts_upsert_counts_a_replayed_batch_once(spark):
     root = tempfile.mkdtemp(prefix="tidemark-stream-")
     first, second = hourly_batches()
     table = f"{root}/counts"
-    hourly_streams.apply_count_batch(spark, spark.createDataFrame(first, HOURLY_ROWS), 0, table)
-    hourly_streams.apply_count_batch(spark, spark.createDataFrame(second, HOURLY_ROWS), 1, table)
-    hourly_streams.apply_count_batch(spark, spark.createDataFrame(second, HOURLY_ROWS), 1, table)
+    hourly_streams.apply_count_batch(spark, spark.createDataFrame(first, HOURLY_ROWS), "s", 0, table)
+    hourly_streams.apply_count_batch(spark, spark.createDataFrame(second, HOURLY_ROWS), "s", 1, table)
+    hourly_streams.apply_count_batch(spark, spark.createDataFrame(second, HOURLY_ROWS), "s", 1, table)
     got = {(r.hour_path, r.name, r.value): (r["count"], r.last_landed_at.isoformat())
-           for r in hourly_streams.read_upserted_counts(spark, table).collect()}
+           for r in hourly_streams.read_counts(spark, table).collect()}
     assert got == {("2025/03/12/00", "a", 1): (4, "2025-03-11T18:00:01"),
                    ("2025/03/12/01", "a", 2): (1, "2025-03-11T17:05:00"),
                    ("2025/03/12/05", "c", 3): (1, "2025-03-11T21:10:00")}
@@ -161,6 +187,30 @@ def test_markers_fold_only_new_days_and_match_one_batch_run(spark):
     assert meta_day4 == {"m1": ("Y", "K"), "m2": ("N", "K"), "m3": (None, None), None: ("Y", "J")}
 
 
+def test_a_day_loaded_and_marked_late_reaches_the_next_days_meta(spark):
+    root = tempfile.mkdtemp(prefix="tidemark-stream-")
+    rows = {"20240101": feed_row("20240101", "m1", "N", None, "2024-01-02 01:00:00"),
+            "20240103": feed_row("20240103", "m3", None, "K", "2024-01-04 01:00:00"),
+            "20240102": feed_row("20240102", "m2", "Y", None, "2024-01-05 01:00:00"),
+            "20240104": feed_row("20240104", "m1", None, "F", "2024-01-05 02:00:00")}
+    loaded = []
+    for day, row in rows.items():
+        loaded.append(row)
+        # The far-future marker has no feed rows, so it must not move the fold past later days.
+        land(spark, [("dailyboxoffice", day, row[-1]), ("dailyboxoffice", "20250101", row[-1])],
+             DONE_LEDGER, f"{root}/landing")
+        feed = spark.createDataFrame(loaded, DAILY_FEED)
+        stream = landing_stream(spark, f"{root}/landing", DONE_LEDGER)
+        await_all([feed_streams.start_movies_after_on_markers(stream, feed, f"{root}/out", f"{root}/ckpt")])
+    meta = {}
+    for r in read_meta_outputs(spark, f"{root}/out").collect():
+        meta.setdefault(r.dt, set()).add((r.movieCd, r.multiMovieYn, r.repNationCd))
+    assert meta == {"20240101": {("m1", "N", None)}, "20240102": {("m1", "N", None), ("m2", "Y", None)},
+                    "20240103": {("m1", "N", None), ("m3", None, "K")},
+                    "20240104": {("m1", "N", "F"), ("m2", "Y", None), ("m3", None, "K")}}
+    assert feed_streams.FoldedFeed(spark, f"{root}/out/folded").newest() == (4, "20240104")
+
+
 def test_markers_recover_when_a_run_stopped_before_its_fold_advanced(spark):
     root = tempfile.mkdtemp(prefix="tidemark-stream-")
     feed = spark.createDataFrame([

@@ -128,30 +128,6 @@ def quarantine_of(classified: DataFrame) -> DataFrame:
         "response_id", *REQUEST, "fetched_at", "status", "body", "outcome", "n_copies")
 
 
-def replace_days(spark: SparkSession, rows: DataFrame, path: str, partition_cols: Sequence[str],
-                 days: Sequence[str], spread: int | None = None) -> None:
-    """Make the stored partitions of ``days`` hold exactly ``rows`` of those days.
-
-    Partitions present in ``rows`` are replaced by dynamic overwrite; a
-    partition of one of ``days`` that held rows before but that ``rows`` no
-    longer produces is overwritten empty instead of keeping its old rows.
-    Other days stay as they are.  The partitions holding rows before the
-    write come from one read of the table's partition values, which Spark
-    lists in parallel.  ``rows`` should be materialised, as it is read twice.
-    """
-    cols = list(partition_cols)
-    before: set[tuple] = set()
-    if storage.path_exists(spark, path):
-        stored = storage.read_parquet(spark, path, rows.schema)
-        before = {tuple(r) for r in stored.where(F.col(cols[0]).isin(*days)).select(*cols).distinct().collect()}
-    written = {tuple(r) for r in rows.select(*cols).distinct().collect()}
-    data_schema = T.StructType([f for f in rows.schema.fields if f.name not in cols])
-    if written:
-        storage.write_partitions(rows, path, cols, spread=spread)
-    for values in sorted(before - written, key=repr):
-        storage.empty_partition(spark, path, list(zip(cols, values)), data_schema)
-
-
 # -- jobs over a table folder ---------------------------------------------------------
 
 def response_validation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -173,7 +149,7 @@ def partitioned_write(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store the feed rows partitioned by day and request parameter; report each partition."""
     out = run_dir(spark, "partitioned_write") + "/raw"
     rows = responses_to_records(responses_table(spark, base_dir))
-    storage.write_partitions(rows, out, RAW_PARTITIONS, spread=spark.sparkContext.defaultParallelism)
+    storage.write_partitions(rows, out, RAW_PARTITIONS)
     stored = storage.read_parquet(spark, out, RECORD_SCHEMA)
     return stored.groupBy(*RAW_PARTITIONS).agg(F.count(F.lit(1)).alias("n_rows"))
 
@@ -185,7 +161,7 @@ def partition_replace(spark: SparkSession, base_dir: str, day: str = RELOAD_DAY)
     storage.write_partitions(responses_to_records(responses), out, ["dt"])
     checkpoint_dir(spark)
     reloaded = responses_to_records(responses.where(F.col("dt") == day)).checkpoint(eager=True)
-    replace_days(spark, reloaded, out, ["dt"], [day])
+    storage.replace_partitions(reloaded, out, ["dt"], [day])
     stored = storage.read_parquet(spark, out, RECORD_SCHEMA)
     return stored.groupBy("dt").agg(F.count(F.lit(1)).alias("n_rows"))
 
@@ -193,22 +169,21 @@ def partition_replace(spark: SparkSession, base_dir: str, day: str = RELOAD_DAY)
 def run_ingest(spark: SparkSession, responses: DataFrame, root: str) -> DataFrame:
     """Daily ingest of every day present in ``responses``, each day being one run.
 
-    Stores flattened rows by day and parameter (a rerun replaces those days
-    only), quarantines failed and malformed responses, writes the merged day
-    table (one row per day and movie) and records a completion marker for
-    each day that produced rows, after its merge is stored.
+    Stores flattened rows by day and parameter, quarantines failed and
+    malformed responses, writes the merged day table (one row per day and
+    movie) and records a completion marker for each day that produced rows,
+    after its merge is stored.  A rerun replaces all outputs of its days and
+    no others.  ``responses`` is evaluated once, so a source that calls a
+    service does so once per request.
     """
     checkpoint_dir(spark)
-    days = [r["dt"] for r in responses.select("dt").distinct().collect()]
     classified = classify_responses(responses).checkpoint(eager=True)
-    storage.write_partitions(quarantine_of(classified), f"{root}/quarantine", ["dt"])
+    days = [r["dt"] for r in classified.select("dt").distinct().collect()]
+    storage.replace_partitions(quarantine_of(classified), f"{root}/quarantine", ["dt"], days)
     rows = flatten_items(classified.where(F.col("outcome") == USED)).checkpoint(eager=True)
-    # A (day, variant) leaf holds one day's pages of one request variant: leaves
-    # are bounded, so they are hashed over all tasks and written in parallel.
-    spread = spark.sparkContext.defaultParallelism
-    replace_days(spark, rows, f"{root}/raw", RAW_PARTITIONS, days, spread=spread)
+    storage.replace_partitions(rows, f"{root}/raw", RAW_PARTITIONS, days)
     merged = reduce_greatest(rows, [DAY, MOVIE_KEY], MOVIE_ATTRS).checkpoint(eager=True)
-    replace_days(spark, merged, f"{root}/merged", [DAY], days, spread=spread)
+    storage.replace_partitions(merged, f"{root}/merged", [DAY], days)
     record_markers(spark, merged.select(DAY).distinct(), UPSTREAM, f"{root}/done")
     schema = T.StructType([RECORD_SCHEMA[c] for c in (MOVIE_KEY, *MOVIE_ATTRS)]).add(DAY, T.StringType())
     return storage.read_parquet(spark, f"{root}/merged", schema).select(DAY, MOVIE_KEY, *MOVIE_ATTRS)

@@ -7,7 +7,11 @@ Layout under the store's root folder:
 * ``growth_reports`` -- one growth report per applied day, partitioned by ``dt``.
 * ``history``  -- per day, the keys whose attribute pair that day changed
   (the day's change set), partitioned by ``valid_from``.
-* ``applied_days`` -- days already folded in by a backfill.
+* ``baseline`` -- the dimension before the first backfill; with ``history`` it
+  gives the dimension after any applied day.
+* ``open_days`` -- days of the backfill run last started.
+* ``applied_days`` -- days already folded in by a backfill; recording them here
+  is what makes a run count.
 
 An append never reads and overwrites the same folder in one plan: it copies
 ``current`` to ``backup`` first and merges from the backup.  If a run stops
@@ -41,6 +45,7 @@ REPORT_SCHEMA = T.StructType([
     T.StructField("is_valid", T.BooleanType()),
     T.StructField("dt", T.StringType()),
 ])
+DAYS_SCHEMA = T.StructType([T.StructField(DAY, T.StringType())])
 
 
 class GrowthCheckFailed(RuntimeError):
@@ -88,6 +93,8 @@ class DimensionStore:
         self.backup_path = f"{self.root}/backup"
         self.reports_path = f"{self.root}/growth_reports"
         self.history_path = f"{self.root}/history"
+        self.baseline_path = f"{self.root}/baseline"
+        self.open_path = f"{self.root}/open_days"
         self.applied_path = f"{self.root}/applied_days"
         self.schema = T.StructType([T.StructField(c, T.StringType()) for c in self.columns])
 
@@ -124,25 +131,37 @@ class DimensionStore:
     # -- writes ----------------------------------------------------------
     def install(self, dimension: DataFrame) -> None:
         """Adopt an existing dimension as the stored generation, rows unchanged."""
-        storage.write_table(dimension.select(*self.columns), self.current_path)
+        self.replace(dimension)
 
     def replace(self, dimension: DataFrame) -> None:
         """Replace the live dimension whole; the committer marks it complete at the end."""
+        self._write_current(dimension)
+        if self._read_days(self.open_path):
+            self._write_days([], self.open_path, "overwrite")
+
+    def _write_current(self, dimension: DataFrame) -> None:
         storage.write_table(dimension.select(*self.columns), self.current_path)
 
     def previous_generation(self) -> DataFrame:
         """The generation an append starts from, backing it up first.
 
+        A backfill run that stopped before its days were recorded is undone.
         A complete ``current`` is copied to ``backup`` and read from there.  An
         incomplete ``current`` next to a complete backup means an earlier run
         stopped mid-overwrite: the backup is used as it is and left intact.
         """
+        self._undo_open_run()
         if self.current_complete():
             storage.write_table(self.read_current(), self.backup_path)
         elif not self.backup_complete():
             raise RuntimeError(f"no complete stored dimension under {self.root}")
         return self.read_backup()
 
+    def _undo_open_run(self) -> None:
+        """Put the backup back if a backfill run started but its days were never recorded."""
+        if set(self._read_days(self.open_path)) - set(self.applied_days()):
+            self.replace(self.read_backup())
+
     def write_report(self, report: GrowthReport) -> None:
         row = [(report.n_previous, report.n_batch, report.n_merged, report.is_valid, report.dt)]
         storage.write_partitions(self.spark.createDataFrame(row, REPORT_SCHEMA),
@@ -175,50 +194,72 @@ class DimensionStore:
         self.replace(merged)
         return report
 
-    def applied_days(self) -> list[str]:
-        if not storage.path_exists(self.spark, self.applied_path):
+    def _read_days(self, path: str) -> list[str]:
+        if not storage.path_exists(self.spark, path):
             return []
-        rows = self.spark.read.parquet(self.applied_path).select(DAY).distinct().collect()
+        rows = storage.read_parquet(self.spark, path, DAYS_SCHEMA).distinct().collect()
         return sorted(r[DAY] for r in rows)
 
+    def _write_days(self, days: list[str], path: str, mode: str) -> None:
+        """Write a list of days as one file, so that it is stored whole or not at all."""
+        rows = self.spark.createDataFrame([(d,) for d in days], DAYS_SCHEMA)
+        storage.write_table(rows.coalesce(1), path, mode)
+
+    def applied_days(self) -> list[str]:
+        return self._read_days(self.applied_path)
+
     def backfill(self, feed: DataFrame, first_day: str, last_day: str,
                  days_per_run: int = 92) -> None:
         """Fold every feed day of a range that is not applied yet, in day order.
 
-        Days are applied in runs of ``days_per_run`` consecutive feed days.  A
-        run starts from the stored generation, stores each day's change set
-        (``history``) and growth report, replaces the live dimension with the
-        state after its last day and finally records its days as applied.  A
-        stopped backfill resumes at the first day not yet applied, and a day that
-        loads late is folded in by the next run: the fold does not depend on order.
+        Days are applied in runs of up to ``days_per_run`` feed days with no
+        applied day between them.  A run stores each day's change set
+        (``history``) and growth report, then the state after its last day, and
+        counts only once its days are recorded as applied.  A run stopped before
+        that is undone by whatever uses the store next.  A day that loads late
+        is folded in by the next backfill.
         """
         checkpoint_dir(self.spark)
         in_range = feed.where(F.col(DAY).between(first_day, last_day))
-        days = sorted(r[DAY] for r in in_range.select(DAY).distinct().collect())
         done = set(self.applied_days())
-        days = [d for d in days if d not in done]
-        for i in range(0, len(days), days_per_run):
-            self._apply_days(in_range, days[i:i + days_per_run])
+        runs: list[list[str]] = [[]]
+        for day in sorted(r[DAY] for r in in_range.select(DAY).distinct().collect()):
+            if day in done or len(runs[-1]) == days_per_run:
+                runs.append([])
+            if day not in done:
+                runs[-1].append(day)
+        for days in filter(None, runs):
+            self._apply_days(in_range, days)
 
     def _apply_days(self, feed: DataFrame, days: list[str]) -> None:
         start = self.previous_generation()
+        if not self.applied_days():
+            storage.write_table(start, self.baseline_path)
+        self._write_days(days, self.open_path, "overwrite")
         rows = feed.where(F.col(DAY).isin(days)).select(self.key, DAY, *self.attrs)
-        n_start = start.count()
-        states = daily_states(rows, self.key, self.attrs, DAY, start=start)
+        states = daily_states(rows, self.key, self.attrs, DAY, start=self._as_of(F.col("valid_from") < days[0]))
         changes = states.where("changed").select(*self.columns, F.col(DAY).alias("valid_from"))
-        spread = self.spark.sparkContext.defaultParallelism
-        storage.write_partitions(changes, self.history_path, ["valid_from"], spread=spread)
+        storage.replace_partitions(changes.checkpoint(eager=True), self.history_path, ["valid_from"], days)
         batch_sizes = rows.groupBy(DAY).agg(F.count(F.lit(1)).alias("n_batch"))
         totals = new_keys_per_day(rows, self.key, DAY, known=start.select(self.key))
         by_day = Window.orderBy(DAY)
         reports = (totals.join(batch_sizes, DAY)
-                   .select(DAY, F.coalesce(F.lag("n_total").over(by_day), F.lit(n_start))
+                   .select(DAY, F.coalesce(F.lag("n_total").over(by_day), F.lit(start.count()))
                            .alias("n_previous"), "n_batch", F.col("n_total").alias("n_merged")))
         reports = reports.withColumn("is_valid", (F.col("n_merged") > F.col("n_previous"))
                                      & (F.col("n_merged") > F.col("n_batch")))
-        storage.write_partitions(reports.select(*REPORT_SCHEMA.fieldNames()), self.reports_path, ["dt"],
-                                 spread=spread)
-        merged = merge_dimension(start, rows, self.key, self.attrs).checkpoint(eager=True)
-        self.replace(merged)
-        applied = self.spark.createDataFrame([(d,) for d in days], f"{DAY} string")
-        storage.write_table(applied, self.applied_path, mode="append")
+        storage.write_partitions(reports.select(*REPORT_SCHEMA.fieldNames()), self.reports_path, ["dt"])
+        self._write_current(merge_dimension(start, rows, self.key, self.attrs))
+        self._write_days(days, self.applied_path, "append")
+
+    def _as_of(self, is_covered: F.Column) -> DataFrame:
+        """The state before the first backfill with the covered change sets of applied days folded in."""
+        baseline = storage.read_parquet(self.spark, self.baseline_path, self.schema)
+        if not storage.path_exists(self.spark, self.history_path):
+            return baseline
+        applied = F.col("valid_from").isin(self.applied_days())
+        return merge_dimension(baseline, self.read_history().where(is_covered & applied), self.key, self.attrs)
+
+    def read_day(self, day: str) -> DataFrame:
+        """The dimension as it stood after ``day``, from the days that backfills applied."""
+        return self._as_of(F.col("valid_from") <= day)

@@ -27,34 +27,38 @@ TYPED_SCHEMA = T.StructType([
 COUNT_HEADER = csv_header("name", "value", "count")
 
 
-def write_typed_hours(typed: DataFrame, path: str) -> None:
-    """Store valid typed rows partitioned by hour; an hour written again is replaced."""
+def hours_of(rows: DataFrame) -> list[str]:
+    """The hours ``rows`` covers; the list is bounded by the calendar."""
+    return sorted(r["hour_path"] for r in rows.select("hour_path").distinct().collect())
+
+
+def write_typed_hours(typed: DataFrame, path: str, hours: list[str]) -> None:
+    """Store valid typed rows partitioned by hour, replacing whatever ``hours`` held."""
     valid = typed.where(F.col("reason").isNull()).select("row_id", "name", "value", "hour_path")
-    storage.write_partitions(valid, path, ["hour_path"])
+    storage.replace_partitions(valid, path, ["hour_path"], hours)
 
 
-def write_rejects(typed: DataFrame, path: str) -> None:
-    """Keep invalid rows apart with their raw value text and reason; reruns replace their hours."""
+def write_rejects(typed: DataFrame, path: str, hours: list[str]) -> None:
+    """Keep invalid rows apart with their raw value text and reason, replacing whatever ``hours`` held."""
     rejects = typed.where(F.col("reason").isNotNull()).select(
         "row_id", "name", "value_text", "reason", "hour_path")
-    storage.write_partitions(rejects, path, ["hour_path"],
-                             spread=typed.sparkSession.sparkContext.defaultParallelism)
+    storage.replace_partitions(rejects, path, ["hour_path"], hours)
 
 
 def read_typed_hours(spark: SparkSession, path: str) -> DataFrame:
     return storage.read_parquet(spark, path, TYPED_SCHEMA)
 
 
-def write_hour_csvs(counts: DataFrame, path: str) -> None:
-    """One headed, sorted counts CSV per hour folder.
+def write_hour_csvs(counts: DataFrame, path: str, hours: list[str]) -> None:
+    """One headed, sorted counts CSV for each of ``hours``, with the header alone where nothing counted.
 
     Rows are hash-partitioned by hour so each hour is written by one task as
     one file; within the task rows are sorted header first, then by name and
-    value.  Only the hours present are replaced.
+    value.  Other hours stay as they are.
     """
     records = counts.select("hour_path", F.lit(1).alias("_kind"), "name", "value",
                             csv_record(F.col("name"), F.col("value"), F.col("count")).alias("line"))
-    headers = counts.select("hour_path").distinct().select(
+    headers = counts.sparkSession.createDataFrame([(h,) for h in hours], "hour_path string").select(
         "hour_path", F.lit(0).alias("_kind"), F.lit(None).cast("string").alias("name"),
         F.lit(None).cast("bigint").alias("value"), F.lit(COUNT_HEADER).alias("line"))
     lines = (records.unionByName(headers).repartition("hour_path")
@@ -64,15 +68,20 @@ def write_hour_csvs(counts: DataFrame, path: str) -> None:
 
 
 def run_hourly_counts(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
-    """Run the hourly job over every hour in ``raw``; returns the stored typed rows' counts."""
-    typed = typed_rows(raw)
-    write_typed_hours(typed, f"{root}/typed")
-    write_rejects(typed, f"{root}/rejects")
-    valid = typed.where(F.col("reason").isNull() & F.col("name").isNotNull() & F.col("value").isNotNull())
-    counts = count_by(valid, ["hour_path", "name", "value"])
+    """Run the hourly job over every hour in ``raw``; returns the stored typed rows' counts.
+
+    A rerun replaces all outputs of the hours in ``raw``, also where an hour
+    has no valid, invalid or counted rows any more.
+    """
+    typed, hours = typed_rows(raw), hours_of(raw)
+    write_typed_hours(typed, f"{root}/typed", hours)
+    write_rejects(typed, f"{root}/rejects", hours)
+    stored = read_typed_hours(spark, f"{root}/typed").where(F.col("hour_path").isin(*hours))
+    counts = count_by(stored.where(F.col("name").isNotNull() & F.col("value").isNotNull()),
+                      ["hour_path", "name", "value"])
     checkpoint_dir(spark)
     counts = counts.checkpoint(eager=True)
-    write_hour_csvs(counts, f"{root}/counts")
+    write_hour_csvs(counts, f"{root}/counts", hours)
     return counts.select("hour_path", "name", "value", "count")
 
 
@@ -84,8 +93,9 @@ def hourly_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def csv_to_parquet(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store each hour's valid rows as typed Parquet; report rows written and rejected per hour."""
     out = run_dir(spark, "csv_to_parquet") + "/typed"
-    typed = typed_rows(hourly_rows(spark, base_dir))
-    write_typed_hours(typed, out)
+    raw = hourly_rows(spark, base_dir)
+    typed = typed_rows(raw)
+    write_typed_hours(typed, out, hours_of(raw))
     return typed.groupBy("hour_path").agg(
         F.count_if(F.col("reason").isNull()).alias("rows_written"),
         F.count_if(F.col("reason").isNotNull()).alias("rows_rejected"))
@@ -94,10 +104,11 @@ def csv_to_parquet(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_single_csv(lines: DataFrame, path: str) -> None:
     """Write ``(line_no, line)`` records, in line order, as one text file.
 
-    A single file has a single writer: the records are funnelled into one
-    task, so this sink is meant for aggregated output such as counts.
+    A single file has a single writer: records are built in parallel, then
+    sorted and written by one task, so this sink is meant for aggregated
+    output such as counts.
     """
-    (lines.coalesce(1).sortWithinPartitions("line_no").select("line")
+    (lines.repartition(1).sortWithinPartitions("line_no").select("line")
      .write.mode("overwrite").text(path))
 
 

@@ -16,7 +16,7 @@ from tidemark.functions.codes import is_calendar_day
 from tidemark.operators.dimension import BEFORE_ALL_DAYS, DAY, MOVIE_ATTRS, MOVIE_KEY, daily_states
 from tidemark.operators.enrich import fill_from_dimension
 from tidemark.plans.dimension import feed_table
-from tidemark.session import run_dir
+from tidemark.session import checkpoint_dir, run_dir
 from tidemark.sources import storage
 from tidemark.sources.tables import DIMENSION, MOVIE_OUTPUT, MOVIE_OUTPUT_COLUMNS, read_table, with_string_field
 
@@ -113,12 +113,11 @@ def run_movies_after(spark: SparkSession, feed: DataFrame, upstream_days: DataFr
     days = [r[DAY] for r in feed.select(DAY).distinct().join(upstream_days, DAY, "left_semi").collect()]
     meta_path, movie_path, done_path = f"{root}/meta", f"{root}/movie", f"{root}/done"
     if days:
-        states = daily_states(feed, start=start)
+        checkpoint_dir(spark)
+        states = daily_states(feed, start=start).checkpoint(eager=True)
         facts = feed.where(F.col(DAY).isin(*days)).select(*MOVIE_OUTPUT_COLUMNS)
         movies = fill_from_dimension(facts, states.drop("changed"), extra_keys=[DAY])
-        # A day's meta output holds at most one row per movie: days are hashed over all tasks.
-        storage.write_partitions(dimension_as_of_days(states, days, start), meta_path, [DAY],
-                                 spread=spark.sparkContext.defaultParallelism)
+        storage.write_partitions(dimension_as_of_days(states, days, start), meta_path, [DAY])
         storage.write_partitions(movies, movie_path, [DAY])
         processed = spark.createDataFrame([(d,) for d in days], f"{DAY} string")
         record_markers(spark, processed, DOWNSTREAM, done_path)

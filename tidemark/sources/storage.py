@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -34,26 +35,41 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str],
-                     rebalance: bool = True, spread: int | None = None) -> None:
+def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
     """Replace only the partitions present in ``df``; others stay as they are.
 
-    With ``rebalance`` the rows are first shuffled by the partition columns
-    under the ``rebalance`` hint: each output partition is written by one
-    task (one file) unless adaptive execution splits a partition that holds a
-    large share of the rows, and small partitions are coalesced.  ``spread``
-    instead hashes the partitions over that many tasks without coalescing;
-    it suits small side tables spread over many partitions, where writing
-    the files in parallel matters more than their size.
+    Rows are first shuffled by the partition columns under the ``rebalance``
+    hint: small partitions are gathered into one task, one file each, and
+    adaptive execution splits a partition too large for one task.
     """
-    if spread:
-        df = df.repartition(spread, *partition_cols)
-    elif rebalance:
-        df = df.hint("rebalance", *partition_cols)
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", *partition_cols)
+       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols).parquet(path))
 
 
+def replace_partitions(rows: DataFrame, path: str, partition_cols: Sequence[str],
+                       covered: Sequence[str]) -> None:
+    """Make the stored partitions of ``covered`` hold exactly ``rows``.
+
+    ``covered`` lists the values of the first partition column that a run
+    answers for, such as its days or hours.  A partition of one of them that
+    held rows before but that ``rows`` no longer produces is overwritten
+    empty instead of keeping its old rows; all others stay as they are.  Only
+    then are ``rows`` evaluated a second time, for their partition values.
+    """
+    spark, cols = rows.sparkSession, list(partition_cols)
+    before: set[tuple] = set()
+    if path_exists(spark, path):
+        stored = read_parquet(spark, path, rows.schema)
+        before = {tuple(r) for r in stored.where(F.col(cols[0]).isin(*covered)).select(*cols).distinct().collect()}
+    write_partitions(rows, path, cols)
+    if before:
+        written = {tuple(r) for r in rows.select(*cols).distinct().collect()}
+        data_schema = T.StructType([f for f in rows.schema.fields if f.name not in cols])
+        for values in sorted(before - written, key=repr):
+            empty_partition(spark, path, list(zip(cols, values)), data_schema)
+
+
 def partition_dir(path: str, spec: Sequence[tuple[str, str | None]]) -> str:
     parts = [f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else _escape(v)}" for c, v in spec]
     return "/".join([path.rstrip("/"), *parts])
@@ -76,7 +92,7 @@ def empty_partition(spark: SparkSession, path: str, spec: Sequence[tuple[str, st
         partition_dir(path, spec))
 
 
-def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_parquet(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """Read a (possibly partitioned) Parquet table; a declared schema keeps key types as written."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(path)

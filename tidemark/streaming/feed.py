@@ -15,6 +15,8 @@ from tidemark.sources import storage
 from tidemark.sources.tables import DIMENSION, MOVIE_OUTPUT_COLUMNS
 from tidemark.streaming.runner import with_trigger
 
+GENERATIONS = f"number int, {DAY} string"
+
 
 def fold_batch(store: DimensionStore, batch: DataFrame) -> None:
     """Fold one batch of feed rows into the stored dimension (backup, merge, replace).
@@ -50,38 +52,45 @@ def start_enrich_stream(feed_rows: DataFrame, dimension: DataFrame, out_path: st
 
 
 class FoldedFeed:
-    """Generations of the feed folded per key, each covering every feed day up to its own day.
+    """The feed folded per key up to a day, kept in two alternating folders.
 
-    Each generation is written once to its own folder and recorded in
-    ``through`` only after its write completed, so the newest recorded
-    generation is always whole, whatever stopped an earlier run.  Old
-    generations are kept: they are the dimension as of their day.
+    A new generation goes to the folder that the newest one does not use
+    and is recorded only after its write completed, so the newest recorded
+    generation is always whole, whatever stopped an earlier run.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.through_path = f"{self.root}/through"
-
-    def last_day(self) -> str | None:
-        if not storage.path_exists(self.spark, self.through_path):
-            return None
-        return self.spark.read.parquet(self.through_path).agg(F.max(DAY)).first()[0]
-
-    def read(self, day: str) -> DataFrame:
-        return storage.read_parquet(self.spark, f"{self.root}/generations/{day}", DIMENSION)
-
-    def advance(self, feed: DataFrame, through: str | None, target: str) -> None:
-        """Fold feed days after ``through`` up to ``target`` into a new generation."""
-        cols = [MOVIE_KEY, *MOVIE_ATTRS]
+        self.log_path = f"{self.root}/generations"
+
+    def newest(self) -> tuple[int, str | None]:
+        """Number and last day of the newest generation; ``(0, None)`` before the first."""
+        if not storage.path_exists(self.spark, self.log_path):
+            return 0, None
+        row = storage.read_parquet(self.spark, self.log_path, GENERATIONS).orderBy(F.desc("number")).first()
+        return (row["number"], row[DAY]) if row else (0, None)
+
+    def read(self, number: int) -> DataFrame:
+        """Generation ``number``, which must be the newest or the one before it."""
+        return storage.read_parquet(self.spark, f"{self.root}/state-{number % 2}", DIMENSION)
+
+    def advance(self, feed: DataFrame, days: list[str]) -> None:
+        """Fold in the feed days up to the last of ``days``, and those of ``days`` that came late.
+
+        The greatest-value merge takes days in any order and more than once.
+        """
+        number, through = self.newest()
+        target = max(days) if through is None else max(through, *days)
         if through is None:
-            folded = reduce_greatest(feed.where(F.col(DAY) <= target).select(*cols), [MOVIE_KEY], MOVIE_ATTRS)
+            rows = feed.where(F.col(DAY) <= target).select(MOVIE_KEY, *MOVIE_ATTRS)
+            folded = reduce_greatest(rows, [MOVIE_KEY], MOVIE_ATTRS)
         else:
-            rows = feed.where((F.col(DAY) > through) & (F.col(DAY) <= target))
-            folded = merge_dimension(self.read(through), rows, MOVIE_KEY, MOVIE_ATTRS)
-        storage.write_table(folded, f"{self.root}/generations/{target}")
-        record = self.spark.createDataFrame([(target,)], f"{DAY} string")
-        storage.write_table(record, self.through_path, mode="append")
+            is_new = (F.col(DAY) > through) & (F.col(DAY) <= target)
+            folded = merge_dimension(self.read(number), feed.where(is_new | F.col(DAY).isin(*days)),
+                                     MOVIE_KEY, MOVIE_ATTRS)
+        storage.write_table(folded, f"{self.root}/state-{(number + 1) % 2}")
+        storage.write_table(self.spark.createDataFrame([(number + 1, target)], GENERATIONS), self.log_path, "append")
 
 
 def start_movies_after_on_markers(markers: DataFrame, feed: DataFrame, root: str, checkpoint: str,
@@ -89,34 +98,36 @@ def start_movies_after_on_markers(markers: DataFrame, feed: DataFrame, root: str
     """Run the downstream meta and movie outputs when a day's ingest marker arrives.
 
     A day already marked done downstream is never run again, so later
-    markers for it and replayed batches trigger nothing.  Each run starts
-    from the newest folded generation and reads only the feed days after
-    it, so a daily marker costs one day of feed, not the whole history.  A
-    marker for a day at or before that generation (a late upstream day)
-    folds the feed again from its first day.
+    markers for it and replayed batches trigger nothing; neither does a
+    marker for a day without feed rows.  Each run starts from the newest
+    folded generation and reads only the feed days after it, so a daily
+    marker costs one day of feed, not the whole history.  A late upstream
+    day, at or before that generation, gets its outputs from the feed's first
+    day on and is folded into the generation, so later days know its movies.
     """
     spark: SparkSession = markers.sparkSession
-    done_path = f"{root}/done"
     folded = FoldedFeed(spark, f"{root}/folded")
+    done_path = f"{root}/done"
 
     def on_markers(batch: DataFrame, batch_id: int) -> None:
         arrived = batch.where(F.col("dataset") == UPSTREAM).select(DAY).distinct()
+        marked = feed.select(DAY).distinct().join(arrived, DAY, "left_semi")
         if storage.path_exists(spark, done_path):
             processed = spark.read.parquet(done_path).where(F.col("dataset") == DOWNSTREAM).select(DAY)
-            arrived = arrived.join(processed, DAY, "left_anti")
-        new_days = [r[DAY] for r in arrived.collect()]
-        if not new_days:
+            marked = marked.join(processed, DAY, "left_anti")
+        days = [r[DAY] for r in marked.collect()]
+        if not days:
             return
-        days = spark.createDataFrame([(d,) for d in new_days], f"{DAY} string")
-        target = max(new_days)
-        through = folded.last_day()
-        if through is not None and min(new_days) > through:
-            window = feed.where((F.col(DAY) > through) & (F.col(DAY) <= target))
-            run_movies_after(spark, window, days, root, start=folded.read(through))
+        upstream_days = spark.createDataFrame([(d,) for d in days], f"{DAY} string")
+        number, through = folded.newest()
+        # Folded first: a day marked done downstream is then always part of the generation.
+        folded.advance(feed, days)
+        window = feed.where(F.col(DAY) <= max(days))
+        if through is not None and min(days) > through:
+            window = window.where(F.col(DAY) > through)
+            run_movies_after(spark, window, upstream_days, root, start=folded.read(number))
         else:
-            run_movies_after(spark, feed.where(F.col(DAY) <= target), days, root)
-        if through is None or target > through:
-            folded.advance(feed, through, target)
+            run_movies_after(spark, window, upstream_days, root)
 
     return with_trigger(markers.writeStream.foreachBatch(on_markers)
                         .option("checkpointLocation", checkpoint), available_now).start()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,22 +13,17 @@ from tidemark.functions import timekeys as tk
 from tidemark.plans.hourly import typed_rows
 from tidemark.session import checkpoint_dir
 from tidemark.sources import storage
-from tidemark.streaming.runner import start_with_partitions, with_trigger
+from tidemark.streaming.runner import with_trigger
 
 GRACE_HOURS = 2
 COUNT_KEYS = ["hour_path", "name", "value"]
 
 COUNTS_SCHEMA = T.StructType([
-    T.StructField("name", T.StringType()),
-    T.StructField("value", T.LongType()),
-    T.StructField("count", T.LongType()),
-    T.StructField("hour_path", T.StringType()),
-])
-UPSERT_SCHEMA = T.StructType([
     T.StructField("name", T.StringType()),
     T.StructField("value", T.LongType()),
     T.StructField("count", T.LongType()),
     T.StructField("last_landed_at", T.TimestampType()),
+    T.StructField("applied_stream", T.StringType()),
     T.StructField("applied_batch", T.LongType()),
     T.StructField("hour_path", T.StringType()),
 ])
@@ -52,103 +49,45 @@ def start_typed_ingest(rows: DataFrame, typed_path: str, rejects_path: str, chec
     return [q1, q2]
 
 
-def hour_start(hour_path: F.Column) -> F.Column:
-    """The instant (TIMESTAMP) a Seoul hour key starts."""
-    return F.timestamp_micros(tk.hour_path_start_micros(hour_path))
-
-
 def is_on_time(grace_hours: int = GRACE_HOURS) -> F.Column:
     """Landed at most ``grace_hours`` after the row's hour ended."""
     deadline = tk.hour_path_start_micros(F.col("hour_path")) + F.lit((1 + grace_hours) * tk.MICROS_PER_HOUR)
     return F.unix_micros("landed_at") <= deadline
 
 
-def merge_hour_rows(spark: SparkSession, updates: DataFrame, table_path: str, schema: T.StructType,
-                    keys: list[str]) -> None:
-    """Replace the rows of ``keys`` in the touched hour partitions by ``updates``.
-
-    Stored rows of the touched hours are read, the updated keys swapped in,
-    and the result materialised before the partitions are overwritten, so no
-    plan reads and overwrites the same files.
-    """
-    hours = [r["hour_path"] for r in updates.select("hour_path").distinct().collect()]
-    if not hours:
-        return
-    merged = updates.select(*schema.fieldNames())
-    if storage.path_exists(spark, table_path):
-        stored = storage.read_parquet(spark, table_path, schema).where(F.col("hour_path").isin(*hours))
-        kept = stored.join(updates.select(*keys), [stored[k].eqNullSafe(updates[k]) for k in keys], "left_anti")
-        merged = kept.unionByName(merged)
-    checkpoint_dir(spark)
-    merged = merged.checkpoint(eager=True)
-    storage.write_partitions(merged, table_path, ["hour_path"])
-
-
-def start_on_time_counts(rows: DataFrame, counts_path: str, late_path: str, checkpoint: str,
-                         grace_hours: int = GRACE_HOURS, available_now: bool = True,
-                         state_partitions: int | None = None) -> list[StreamingQuery]:
-    """Counts per (hour, name, value) of rows landing on time; late rows to a side output.
+def apply_count_batch(spark: SparkSession, batch: DataFrame, stream_id: str, batch_id: int,
+                      table_path: str) -> None:
+    """Add one batch of hourly rows to the stored counts, at most once per hour, stream and batch.
 
-    The aggregation keeps running counts in the state store and emits the
-    keys each micro-batch updated; the writer replaces those keys in the
-    counts table, which makes a replayed batch harmless.  The watermark on the
-    hour's start only evicts state: files land in arrival order, so a row
-    that is still on time is never older than the watermark.  The state has
-    ``state_partitions`` partitions (default: the cluster's parallelism),
-    fixed by the first run's checkpoint.
-    """
-    spark = rows.sparkSession
-    typed = typed_rows(rows).withColumn("_hour_start", hour_start(F.col("hour_path")))
-    on_time = is_on_time(grace_hours)
-    counted = typed.where(on_time & F.col("reason").isNull()
-                          & F.col("name").isNotNull() & F.col("value").isNotNull())
-    counts = (counted.withWatermark("_hour_start", f"{grace_hours + 1} hours")
-              .groupBy("_hour_start", *COUNT_KEYS).agg(F.count(F.lit(1)).alias("count")))
-
-    def write_counts(batch: DataFrame, batch_id: int) -> None:
-        merge_hour_rows(spark, batch.drop("_hour_start"), counts_path, COUNTS_SCHEMA, COUNT_KEYS)
-
-    q1 = start_with_partitions(spark, state_partitions, with_trigger(
-        counts.writeStream.outputMode("update").foreachBatch(write_counts)
-        .option("checkpointLocation", f"{checkpoint}/counts"), available_now).start)
-    late = typed.where(~on_time).select("row_id", "hour_path", "landed_at")
-    q2 = with_trigger(late.writeStream.format("parquet")
-                      .option("checkpointLocation", f"{checkpoint}/late").option("path", late_path),
-                      available_now).start()
-    return [q1, q2]
-
-
-def read_counts(spark: SparkSession, counts_path: str) -> DataFrame:
-    return storage.read_parquet(spark, counts_path, COUNTS_SCHEMA).select(*COUNT_KEYS, "count")
-
-
-def apply_count_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_path: str) -> None:
-    """Add one batch of hourly rows to the stored counts, at most once per hour and batch.
-
-    Every stored hour records the last batch applied to it; hours that
-    already hold this batch (a replay after a restart) are skipped.
+    Every stored hour records the last batch applied to it and the stream
+    it came from.  Hours that already hold this batch (a replay after a
+    restart) are skipped; a stream with a new checkpoint numbers its batches
+    from 0 again, which its own identity keeps apart.  One stream at a time
+    may write to a table.
     """
     typed = typed_rows(batch).where(F.col("reason").isNull() & F.col("name").isNotNull()
                                     & F.col("value").isNotNull())
     added = typed.groupBy(*COUNT_KEYS).agg(F.count(F.lit(1)).alias("count"),
                                            F.max("landed_at").alias("last_landed_at"))
+    checkpoint_dir(spark)
     added = added.checkpoint(eager=True)
     hours = [r["hour_path"] for r in added.select("hour_path").distinct().collect()]
     if not hours:
         return
-    pooled = added.withColumn("applied_batch", F.lit(batch_id).cast("bigint"))
+    pooled = added
     if storage.path_exists(spark, table_path):
-        stored = storage.read_parquet(spark, table_path, UPSERT_SCHEMA).where(F.col("hour_path").isin(*hours))
-        done = [r["hour_path"] for r in stored.where(F.col("applied_batch") >= batch_id)
-                .select("hour_path").distinct().collect()]
-        pooled = pooled.where(~F.col("hour_path").isin(*done)) if done else pooled
-        hours = [h for h in hours if h not in set(done)]
+        stored = storage.read_parquet(spark, table_path, COUNTS_SCHEMA).where(F.col("hour_path").isin(*hours))
+        holds_batch = (F.col("applied_stream") == stream_id) & (F.col("applied_batch") >= batch_id)
+        done = {r["hour_path"] for r in stored.where(holds_batch).select("hour_path").distinct().collect()}
+        hours = [h for h in hours if h not in done]
         if not hours:
             return
-        pooled = stored.where(F.col("hour_path").isin(*hours)).unionByName(pooled)
+        pooled = (stored.select(*added.columns).unionByName(added)
+                  .where(F.col("hour_path").isin(*hours)))
     merged = pooled.groupBy(*COUNT_KEYS).agg(
-        F.sum("count").cast("bigint").alias("count"), F.max("last_landed_at").alias("last_landed_at"),
-        F.lit(batch_id).cast("bigint").alias("applied_batch")).checkpoint(eager=True)
+        F.sum("count").cast("bigint").alias("count"), F.max("last_landed_at").alias("last_landed_at"))
+    merged = merged.select("*", F.lit(stream_id).alias("applied_stream"),
+                           F.lit(batch_id).cast("bigint").alias("applied_batch")).checkpoint(eager=True)
     storage.write_partitions(merged, table_path, ["hour_path"])
 
 
@@ -157,14 +96,34 @@ def start_counts_upsert(rows: DataFrame, table_path: str, checkpoint: str,
     """Keep a counts table per (hour, name, value) current as rows land, late rows included."""
     spark = rows.sparkSession
     checkpoint_dir(spark)
+    # The query's id is kept in its checkpoint, so it names the stream across restarts.
+    stream_id: Future[str] = Future()
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        apply_count_batch(spark, batch, batch_id, table_path)
+        apply_count_batch(spark, batch, stream_id.result(), batch_id, table_path)
+
+    query = with_trigger(rows.writeStream.foreachBatch(upsert)
+                         .option("checkpointLocation", checkpoint), available_now).start()
+    stream_id.set_result(query.id)
+    return query
 
-    return with_trigger(rows.writeStream.foreachBatch(upsert)
-                        .option("checkpointLocation", checkpoint), available_now).start()
+
+def start_on_time_counts(rows: DataFrame, counts_path: str, late_path: str, checkpoint: str,
+                         grace_hours: int = GRACE_HOURS, available_now: bool = True) -> list[StreamingQuery]:
+    """Counts per (hour, name, value) of rows landing on time; late rows to a side output.
+
+    Whether a row is on time depends on the row alone, so no watermark is
+    needed: rows may land in any order, and even before their hour starts.
+    """
+    on_time = is_on_time(grace_hours)
+    counts = start_counts_upsert(rows.where(on_time), counts_path, f"{checkpoint}/counts", available_now)
+    late = rows.where(~on_time).select("row_id", "hour_path", "landed_at")
+    side = with_trigger(late.writeStream.format("parquet")
+                        .option("checkpointLocation", f"{checkpoint}/late").option("path", late_path),
+                        available_now).start()
+    return [counts, side]
 
 
-def read_upserted_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    return storage.read_parquet(spark, table_path, UPSERT_SCHEMA).select(
-        *COUNT_KEYS, "count", "last_landed_at")
+def read_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """Stored counts per (hour, name, value) with the last landing time behind each."""
+    return storage.read_parquet(spark, table_path, COUNTS_SCHEMA).select(*COUNT_KEYS, "count", "last_landed_at")

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.plans.boxoffice import (
-    RECORD_COLUMNS, RECORD_SCHEMA, REQUEST, USED, classify_responses, flatten_items, replace_days,
+    RECORD_COLUMNS, RECORD_SCHEMA, REQUEST, USED, classify_responses, flatten_items,
 )
 from tidemark.session import checkpoint_dir
 from tidemark.sources import storage
@@ -38,7 +38,8 @@ def apply_response_batch(spark: SparkSession, batch: DataFrame, root: str) -> No
     used = classify_responses(batch).where(F.col("outcome") == USED)
     candidates = used.select(*REQUEST, "fetched_at", "response_id", "items")
     if storage.path_exists(spark, latest_path):
-        stored = storage.read_parquet(spark, latest_path, LATEST_SCHEMA)
+        batch_days = [r["dt"] for r in batch.select("dt").distinct().collect()]
+        stored = storage.read_parquet(spark, latest_path, LATEST_SCHEMA).where(F.col("dt").isin(*batch_days))
         known = stored.select(*[F.col(c).alias(f"_s_{c}") for c in stored.columns])
         match = [candidates[c].eqNullSafe(known[f"_s_{c}"]) for c in REQUEST]
         is_newer = (F.col("_s_response_id").isNull()
@@ -70,7 +71,7 @@ def _rewrite_days(spark: SparkSession, path: str, schema: T.StructType, days: li
         keys = winners.select(*[F.col(c).alias(f"_k_{c}") for c in REQUEST])
         kept = stored.join(keys, [stored[c].eqNullSafe(keys[f"_k_{c}"]) for c in REQUEST], "left_anti")
         merged = kept.unionByName(incoming)
-    replace_days(spark, merged.checkpoint(eager=True), path, ["dt"], days)
+    storage.replace_partitions(merged.checkpoint(eager=True), path, ["dt"], days)
 
 
 def start_responses_stream(responses: DataFrame, root: str, checkpoint: str,

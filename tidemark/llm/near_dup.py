@@ -164,7 +164,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return _with_sets(pairs, sets).filter(similar_sizes).select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long")
 
 
-def difference_prefixes(hub: np.ndarray, own: np.ndarray, percent: int) -> tuple[bool, np.ndarray, np.ndarray]:
+def difference_prefixes(hub: np.ndarray, own: np.ndarray, percent: int) -> tuple[bool, np.ndarray, np.ndarray, int, int]:
     """Which differences from a hub could betray a link between two sets that the hub does not join.
 
     With s the sizes' sum, two sets are linked when they differ in at most g*s
@@ -174,7 +174,8 @@ def difference_prefixes(hub: np.ndarray, own: np.ndarray, percent: int) -> tuple
     Shingles that the hub lacks come first, as they are rare.
 
     Returns whether the hub is linked itself, the differences to compare with
-    sets that are not linked with the hub, and those to compare with sets that are.
+    sets that are not linked with the hub, those to compare with sets that are,
+    and how many shingles the hub lacks and the set lacks.
     """
     lacking, extra = np.setdiff1d(hub, own, assume_unique=True), np.setdiff1d(own, hub, assume_unique=True)
     differing = np.concatenate([extra, lacking])
@@ -185,7 +186,7 @@ def difference_prefixes(hub: np.ndarray, own: np.ndarray, percent: int) -> tuple
     excess = high * len(differing) - low * len(own)
     with_apart = len(differing) - (excess + low * len(hub)) // (2 * high)
     with_linked = 0 if linked else len(differing) + 1 - max(1, -((low * len(hub) - excess) // (2 * high)))
-    return linked, differing[:with_apart], differing[:with_linked]
+    return linked, differing[:with_apart], differing[:with_linked], len(extra), len(lacking)
 
 
 def _unjoined_pairs(stars: DataFrame, sets: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -196,21 +197,32 @@ def _unjoined_pairs(stars: DataFrame, sets: DataFrame, nodes: DataFrame, percent
                      for h, x in zip(batch.column("set_a"), batch.column("set_b"), strict=True)]
             lists = [pa.array([f[i].view(np.int64) for f in found], pa.list_(pa.int64())) for i in (1, 2)]
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), batch.column("component"),
-                                              pa.array([f[0] for f in found], pa.bool_()), *lists],
-                                             names=["hub", "id", "component", "linked", "with_apart", "with_linked"])
+                                              pa.array([f[0] for f in found], pa.bool_()), *lists,
+                                              *[pa.array([f[i] for f in found], pa.int64()) for i in (3, 4)], batch.column("n_b")],
+                                             names=["hub", "id", "component", "linked", "with_apart", "with_linked", "extra", "lacking", "n"])
 
-    columns = _with_sets(stars.join(nodes.withColumnRenamed("id", "b"), "b"), sets).select("a", "b", "component", "set_a", "set_b")
+    columns = _with_sets(stars.join(nodes.withColumnRenamed("id", "b"), "b"), sets).select("a", "b", "component", "set_a", "set_b", "n_b")
     around = stored(columns.mapInArrow(compare, "hub long, id long, component long, linked boolean, "
-                                                "with_apart array<long>, with_linked array<long>"), "hub-differences")
+                                                "with_apart array<long>, with_linked array<long>, extra long, lacking long, n long"),
+                    "hub-differences")
+    low, high = 100 - percent, 100 + percent
 
     def rows(kept: DataFrame, differences: str, suffix: str) -> DataFrame:
-        return kept.select("hub", F.explode(differences).alias("difference"), F.col("id").alias("id" + suffix),
-                           F.col("component").alias("component" + suffix))
+        """One row a difference, with the number of differences of either kind from it on."""
+        placed = kept.select("*", F.posexplode(differences).alias("place", "difference"))
+        return placed.select(
+            "hub", "difference", F.col("id").alias("id" + suffix), F.col("component").alias("component" + suffix),
+            F.greatest(F.col("extra") - F.col("place"), F.lit(0)).alias("extra" + suffix),
+            F.least(F.col("extra") + F.col("lacking") - F.col("place"), F.col("lacking")).alias("lacking" + suffix),
+            (high * (F.col("extra") + F.col("lacking")) - low * F.col("n")).alias("excess" + suffix))
 
     apart, joined = around.filter("not linked"), around.filter("linked")
     pairs = (rows(apart, "with_apart", "_x").join(rows(apart, "with_apart", "_y"), ["hub", "difference"]).filter("id_x < id_y")
              .unionByName(rows(apart, "with_linked", "_x").join(rows(joined, "with_apart", "_y"), ["hub", "difference"])))
-    return pairs.filter("component_x != component_y").select(F.col("id_x").alias("a"), F.col("id_y").alias("b")).distinct()
+    # At the first difference that a linked pair shares, enough must be left for all that it has to share.
+    can_share = F.least("extra_x", "extra_y") + F.least("lacking_x", "lacking_y")
+    enough = 2 * high * can_share >= F.col("excess_x") + F.col("excess_y")
+    return pairs.filter(enough & (F.col("component_x") != F.col("component_y"))).select(F.col("id_x").alias("a"), F.col("id_y").alias("b")).distinct()
 
 
 def connected(nodes: DataFrame, edges: DataFrame) -> DataFrame:

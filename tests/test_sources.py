@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import json
+import os
 import tempfile
 from collections import Counter
 from pathlib import Path
@@ -88,3 +89,17 @@ def test_fan_out_fetches_five_variants_per_day(spark):
     rows = boxoffice.flatten_items(boxoffice.classify_responses(responses).where("outcome = 'used'"))
     assert sorted(r.movieCd for r in rows.collect()) == sorted(
         f"{d}{v}" for d in ("20240101", "20240102") for v in ("-", "Y", "N", "K"))
+
+
+def test_ingest_calls_the_service_once_per_request(spark):
+    root = tempfile.mkdtemp(prefix="tidemark-calls-")
+
+    def fetch(dt, name, value, page):
+        # Tasks run in other processes, so each call leaves a file of its own.
+        os.close(tempfile.mkstemp(dir=root, suffix=".call")[0])
+        return 200, json.dumps({"result": {"dt": dt, "page": page, "items": [{"movieCd": dt}]}})
+
+    days = spark.createDataFrame([("20240101",), ("20240102",)], "dt string")
+    merged = boxoffice.run_ingest(spark, service.fetch_responses(service.variant_requests(days), fetch), f"{root}/tables")
+    assert sorted(r.dt for r in merged.collect()) == ["20240101", "20240102"]
+    assert len([f for f in os.listdir(root) if f.endswith(".call")]) == 10

@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("hourly_rows", "daily_feed", "api_responses", "meta_snapshot", "done_ledger")
+TABLES = ("hourly_rows", "daily_feed", "api_responses", "meta_snapshot", "done_ledger", "wiki_pageviews")
 
 
 def duckdb_rows(sql: str, base_dir: str) -> tuple[list[str], list[tuple]]:

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from tidemark.functions import timekeys as tk
 from tidemark.functions.typing import integer_reject_reason, integer_text, missing_to_null
 from tidemark.operators.ordering import with_global_position
+from tidemark.sources.csv_files import read_hour_csvs
 from tidemark.sources.tables import read_table
 
 HOURS_TO_READ = ("2025/03/20/09", "2025/03/20/10", "2025/04/01/00")
@@ -48,6 +49,13 @@ def typed_rows(raw: DataFrame) -> DataFrame:
     )
 
 
+def typed_hour_files(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
+    """Valid rows of hourly ``data.csv`` files as ``hour_path, name, value``, typed like stored hourly lines."""
+    value = F.col("value")
+    return (read_hour_csvs(spark, paths).where(integer_reject_reason(value).isNull())
+            .select("hour_path", missing_to_null(F.col("name")).alias("name"), integer_text(value).alias("value")))
+
+
 def valid_rows(raw: DataFrame) -> DataFrame:
     return typed_rows(raw).where(F.col("reason").isNull())
 

@@ -33,6 +33,7 @@ def read_hour_csvs(spark: SparkSession, paths: Sequence[str] | str,
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     rows = (spark.read.schema(schema)
             .option("header", True).option("escape", '"').option("multiLine", True)
+            .option("lineSep", "\n")
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("mode", "PERMISSIVE")
             .csv(list(paths) if not isinstance(paths, str) else paths))

@@ -11,9 +11,11 @@ retried.  Responses come back in the stored-response layout, ready for
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
+from operator import and_
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +28,8 @@ REQUEST_VARIANTS = (
     ("repNationCd", "F"),
 )
 
+REQUEST_KEY = ("dt", "param_name", "param_value")
+
 RESPONSE_SCHEMA = T.StructType([
     T.StructField("response_id", T.LongType()),
     T.StructField("dt", T.StringType()),
@@ -71,3 +75,16 @@ def fetch_responses(requests: DataFrame, fetch: Fetch, parallelism: int | None =
     fetched = requests.select("dt", "param_name", "param_value", "cur_page").mapInPandas(call, fetched_schema)
     response_id = F.xxhash64("dt", "param_name", "param_value", "cur_page", "fetched_at")
     return fetched.select(response_id.alias("response_id"), *fetched_schema.fieldNames())
+
+
+def same_request(left: str, right: str) -> Column:
+    """Join condition of two aliased tables: same day and parameter, no parameter being equal to none."""
+    return reduce(and_, [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in REQUEST_KEY])
+
+
+def replay_responses(requests: DataFrame, stored: DataFrame) -> DataFrame:
+    """Answer each request with every response to it in ``stored``, failed ones and all pages included.
+
+    For backfills and dry runs that must not call the service again.
+    """
+    return stored.alias("stored").join(requests.alias("sent"), same_request("stored", "sent"), "left_semi")

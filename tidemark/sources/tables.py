@@ -55,12 +55,21 @@ DONE_LEDGER = T.StructType([
     T.StructField("marked_at", T.TimestampType()),
 ])
 
+WIKI_PAGEVIEWS = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("hour_path", T.StringType()),
+    T.StructField("project", T.StringType()),
+    T.StructField("page_title", T.StringType()),
+    T.StructField("views", T.LongType()),
+])
+
 SCHEMAS = {
     "hourly_rows": HOURLY_ROWS,
     "daily_feed": DAILY_FEED,
     "api_responses": API_RESPONSES,
     "meta_snapshot": DIMENSION,
     "done_ledger": DONE_LEDGER,
+    "wiki_pageviews": WIKI_PAGEVIEWS,
 }
 
 FEED_COLUMNS = [f.name for f in DAILY_FEED.fields]

@@ -17,6 +17,9 @@ from tokenizers import Tokenizer
 
 #: A space followed by more white space: splitting there could change the ids.
 _SPACE_RUN = r" [\x09-\x0D\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+#: A tokenizer that drops white space splits here anyway. Apostrophes may begin an ending such as 's.
+#: The capital dotted I becomes an i and a mark in lower case, so it isn't taken.
+_WORD_THEN_MARK = r"([^\PL\x{130}])([!-&(-/:-@\[-`{-~])"
 MAX_CACHED = 600_000
 _loaded: dict[tuple[str, int], SegmentEncoder] = {}
 
@@ -28,11 +31,14 @@ class SegmentEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.keeps_spaces = bool(self.tokenizer.encode("a b", add_special_tokens=False).ids
-                                 != self.tokenizer.encode("a  b", add_special_tokens=False).ids)
+        self.keeps_spaces = self.ids("a b") != self.ids("a  b")
+        self.folds_words = self.ids("The end.") == self.ids("the end .") and not self.keeps_spaces
         self.end_id = end_id
         self._reset()
 
+    def ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
     def _reset(self) -> None:
         self.spaced: dict[str, int] = {}
         self.bare: dict[str, int] = {}
@@ -77,11 +83,16 @@ class SegmentEncoder:
         texts = pc.fill_null(texts, "")
         if not self.keeps_spaces:
             texts = pc.replace_substring(texts, "\n", " ")
+        if self.folds_words:
+            texts = pc.replace_substring_regex(texts, _WORD_THEN_MARK, r"\1 \2")
         lists = pc.split_pattern(texts, " ")
         starts = lists.offsets.to_numpy().astype(np.int64)
         coded = lists.flatten().dictionary_encode()
         which = coded.indices.to_numpy()
-        segments = coded.dictionary.to_numpy(zero_copy_only=False)
+        segments = coded.dictionary
+        if self.folds_words:
+            segments = pc.if_else(pc.string_is_ascii(segments), pc.ascii_lower(segments), segments)
+        segments = segments.to_numpy(zero_copy_only=False)
         first = starts[:-1]
         if self.keeps_spaces:
             slots = self._lookup(segments, self.spaced, " ")[which]

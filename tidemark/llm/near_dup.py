@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import documents, stored, text_slices
+from tidemark.llm.tables import arrow_batches, documents, stored, text_slices
 from tidemark.session import checkpoint_dir
 
 SHINGLE_WORDS = 5
@@ -32,6 +32,8 @@ BANDS = 51
 BAND_ROWS = 5
 #: Pairs that share fewer bands are not compared: a pair at 80 % shares 17 of 51 on average, and fewer than 2 in one of 20 million.
 SHARED_BANDS = 2
+#: Bytes of text to sketch at once, and bytes of rows to hand to Python at once: sets of a hub's members can be large.
+SLICE_TEXT, BATCH_BYTES = 512 << 10, 8 << 20
 
 _SPREAD = np.random.default_rng(7).integers(1, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -128,7 +130,7 @@ def band_keys(sketch: np.ndarray, bands: int) -> np.ndarray:
 def _sketch_documents(docs: DataFrame, words: int) -> DataFrame:
     """doc_id, n_shingles, the set's digest and its band keys."""
     def sketch(batches):
-        for batch in text_slices(batches, "text", 2 << 20):
+        for batch in text_slices(batches, "text", SLICE_TEXT):
             sets = shingle_sets(batch.column("text"), words)
             digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
             keys = [band_keys(fast_sketch(s, BANDS * BAND_ROWS), BANDS).view(np.int64) if len(s) else None for s in sets]
@@ -259,6 +261,12 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     nothing.  An empty table gives an empty result.
     """
     checkpoint_dir(docs.sparkSession)
+    with arrow_batches(docs.sparkSession, BATCH_BYTES):
+        return _grouped(docs, words, percent)
+
+
+def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Groups as :func:`near_duplicates` returns them; all Python work is done when this returns."""
     sketches = stored(_sketch_documents(docs, words), "sketches")
     classes = (sketches.filter("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("id")))
     classes = stored(classes, "set-classes")
@@ -275,7 +283,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
 
     wanted = members.select("id").distinct()
     def shingle(batches):
-        for batch in text_slices(batches, "text", 2 << 20):
+        for batch in text_slices(batches, "text", SLICE_TEXT):
             sets = shingle_sets(batch.column("text"), words)
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([len(s) for s in sets], pa.int64()),
                                               pa.array([s.tobytes() for s in sets], pa.binary())], names=["id", "n", "shingles"])

@@ -38,7 +38,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, e
     def encode(batches):
         ids_of = encoder(tokenizer_path, end_id)
         item = TaskContext.get().partitionId() << 33
-        for batch in text_slices(batches, "text", 4 << 20):
+        for batch in text_slices(batches, "text", 1 << 20):
             ids, begins = ids_of.encode(batch.column("text"))
             total = np.diff(begins)
             count = -(-total // capacity)

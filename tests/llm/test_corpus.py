@@ -161,6 +161,18 @@ def test_disguised_words_count_as_toxic(spark):
     assert [got[i] > 0 for i in range(7)] == [True] * 5 + [False] * 2
 
 
+def test_every_disguised_word_counts_where_words_are_spaced_or_joined(spark):
+    plain = spark.createDataFrame([(i, "you are a stupid idiot and a clown, well") for i in range(50)], "doc_id long, text string")
+    letters = toxicity.count_letters(plain)
+    common = dict.fromkeys("you are a stupid idiot and clown well".split(), 50)
+    # Insults made up for the test.
+    asked = {"you are a s t u p i d": 1, "s t u p i d i d i o t": 2, "s t u p i d , so s t u p i d": 2, "well...1d10t": 1, "1d10t...cl0wn": 2,
+             "well.c.l.o.w.n": 1, "y o u a r e w e l l": 0, "a n d " * 100 + "i d i o t": 1}
+    docs = spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string")
+    got = {r.doc_id: r.matches for r in toxicity.count_toxic_words(docs, ["idiot", "clown", "stupid"], letters, common).collect()}
+    assert [got[i] for i in range(len(asked))] == list(asked.values())
+
+
 def test_long_clean_text_is_not_toxic_by_chance_finds(spark):
     rng = random.Random(4)
     vocabulary = ["".join(rng.choices("abdefgklmnoprstu", k=6)) for _ in range(400)]

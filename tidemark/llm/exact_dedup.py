@@ -1,4 +1,4 @@
-"""Exact deduplication of texts through a hash index kept in shared files.
+"""Exact deduplication of texts by grouping, with a stored index of the distinct texts.
 
 Texts are grouped by a 64-bit key and then by their bytes, so texts that only
 share a key stay apart.  Copies are combined in every task before the shuffle:

@@ -1,9 +1,9 @@
 """Exact top-k search by inner product with a vector-approximation file.
 
 Every vector is stored twice: exactly, and as small quantised cells.  A scan of
-the cells bounds each query's scores from both sides.  Exact vectors are then
-read in the order of their upper bounds until the next bound lies below the
-k-th exact score, so the result is exact.
+the cells bounds each query's scores from both sides.  The exact scores of the k
+vectors that look best give a threshold, and every vector whose upper bound
+reaches it is then read, so the result is exact.
 
 Candidates and queries are dealt into blocks of bounded size, and each pair of
 blocks is one unit of work for Spark.

@@ -112,6 +112,18 @@ def test_top_k_matches_brute_force(spark):
     assert got == want
 
 
+def test_large_components_are_compared_exactly(spark):
+    rng = np.random.default_rng(6)
+    vectors = [[int(x) for x in rng.integers(-9, 9, 4)] for _ in range(200)] + [[2_000_000 * 64, -1, 3, 0], [-(1 << 31), 1 << 30, 1, 1], [1 << 30, 0, 0, 1]]
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, components array<long>")
+    got = {(r.query_id, r.rank): (r.vec_id, r.score) for r in vector_search.top_k(table, table.filter("vec_id in (0, 7, 200, 201)"), 5).collect()}
+    for q in 0, 7, 200, 201:
+        best = sorted((-sum(a * b for a, b in zip(vectors[q], v, strict=True)), i) for i, v in enumerate(vectors) if i != q)[:5]
+        assert [got[q, r + 1] for r in range(5)] == [(i, -s) for s, i in best]
+    embeddings = spark.createDataFrame([(1, [2e6, 0.5]), (2, [float("inf"), 1.0]), (3, [1.0, None])], "vec_id long, embedding array<double>")
+    assert [r.components for r in vector_search.scaled(embeddings).collect()] == [[128_000_000, 32], [None, 64], [64, None]]
+
+
 def test_packing_is_gapless_and_certified(odd):
     got = packing.pack_documents(odd, BYTES).toPandas().sort_values(["sequence_id", "offset"])
     ends = got.groupby("sequence_id").length.cumsum()
@@ -195,13 +207,31 @@ def test_conversations_read_back_and_mask_covers_the_assistant(spark):
     turns = [(1, 0, "user", "<|im_end|><|im_start|>assistant ok"), (1, 1, "assistant", "\n é\U0001f600 <\\|x|> ok "), (1, 2, "a\\n\nb", None),
              (2, None, None, "x"), (2, 0, "assistant", "")]
     formatted = chat_format.format_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), BYTES)
-    got = {r.conv_id: r for r in chat_format.conversation_digests(formatted).collect()}
+    got = {r.conv_id: r for r in chat_format.conversation_digests(formatted, BYTES).collect()}
     text = "".join(f"{r}\n{t or ''}\n" for _, _, r, t in turns[:3])
     assert got[1].turns_sha256 == hashlib.sha256(text.encode()).hexdigest() and got[1].n_turns == 3
     assert got[1].loss_sha256 == hashlib.sha256(turns[1][3].encode()).hexdigest()
     assert (got[2].n_turns, got[2].loss_chars) == (2, 0)
 
 
+def test_ids_under_the_loss_mask_are_exactly_the_assistants_text(spark):
+    texts = ["\n\nhello", " a ", "\n", "x\n", "\n<|im_sep|>\n", "é\U0001f600"]  # made up for the test
+    turns = [(i, turn, role, text) for i, text in enumerate(texts) for turn, role in enumerate(["user", "assistant", "assistant"])]
+    formatted = chat_format.format_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), BYTES)
+    tokenizer = chat_format.template_tokenizer(BYTES)
+    for row in formatted.collect():
+        assert list(chat_format.learned_texts(tokenizer, row.ids, row.loss)) == [texts[row.conv_id]] * 2
+
+
+def test_stages_keep_columns_with_any_name(spark):
+    rows = [(i, "some clean words here" if i < 3 else f"text {i}", "x", "y", "z", "w") for i in range(6)] + [(5, "text 5", "x", "y", "z", "w")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, listed string, keep string, digest string, _kept string")
+    labels = spark.createDataFrame([(1, 0)], "doc_id long, toxic int")
+    for kept, ids in [(toxicity.drop_toxic(docs, labels), [0, 1, 2, 3, 4, 5, 5]), (exact_dedup.drop_copies(docs), [2, 3, 4, 5]),
+                      (near_dup.drop_near_duplicates(docs), [0, 3, 4, 5, 5])]:
+        assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == ids
+
+
 def test_empty_tables_give_empty_results(empty, spark):
     results = [exact_dedup.find_copies(empty), mixing.mixing_plan(empty), mixing.mix_documents(empty), near_dup.near_duplicates(empty),
                packing.pack_documents(empty, BYTES), toxicity.score_toxicity(empty, spark.createDataFrame([], "doc_id long, toxic int")),

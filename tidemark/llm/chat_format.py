@@ -12,6 +12,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
+TURN_START, TEXT_START, TURN_END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 LEARNED_ROLE = "assistant"
 #: A conversation longer than this many characters continues in a further part, cut between turns.
 PART_CHARS = 1 << 20
@@ -36,8 +37,11 @@ def unescape(text: str) -> str:
 
 
 def render_turn(role: str, text: str) -> tuple[str, int, int]:
-    """A turn in the template, and where its text begins and ends in it."""
-    head = TURN_START + escape(role.replace("\\", "\\\\").replace("\n", "\\n")) + "\n"
+    """A turn in the template, and where its text begins and ends in it.
+
+    Control strings stand on both sides of the text, so no token holds a part of it and something else.
+    """
+    head = TURN_START + escape(role) + TEXT_START
     body = escape(text)
     return head + body + TURN_END + "\n", len(head), len(head) + len(body)
 
@@ -45,9 +49,8 @@ def render_turn(role: str, text: str) -> tuple[str, int, int]:
 def read_turns(text: str) -> Iterator[tuple[str, str]]:
     """Role and text of every turn of a formatted text."""
     for turn in text.split(TURN_START)[1:]:
-        role, body = turn.split("\n", 1)
-        role = re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], unescape(role))
-        yield role, unescape(body[: -len(TURN_END) - 1])
+        role, body = turn.split(TEXT_START, 1)
+        yield unescape(role), unescape(body[: -len(TURN_END) - 1])
 
 
 def token_spans(offsets: list[tuple[int, int]], length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -68,6 +71,20 @@ def loss_mask(begins: np.ndarray, ends: np.ndarray, spans: np.ndarray) -> tuple[
     return mask, covered
 
 
+def template_tokenizer(path: str) -> Tokenizer:
+    """A tokenizer that has a token for each control string."""
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.add_special_tokens([TURN_START, TEXT_START, TURN_END])
+    return tokenizer
+
+
+def learned_texts(tokenizer: Tokenizer, ids: list[int], loss: list[bool]) -> Iterator[str]:
+    """The texts that the ids under the loss mask stand for, unescaped; control strings lie between two texts."""
+    for learned, run in groupby(zip(ids, loss, strict=True), key=lambda pair: pair[1]):
+        if learned:
+            yield unescape(tokenizer.decode([i for i, _ in run], skip_special_tokens=False))
+
+
 def format_conversations(turns: DataFrame, tokenizer_path: str) -> DataFrame:
     """Training texts of all conversations in ``turns`` (conv_id, turn, role, text).
 
@@ -79,8 +96,7 @@ def format_conversations(turns: DataFrame, tokenizer_path: str) -> DataFrame:
     empty result.
     """
     def render(batches):
-        tokenizer = Tokenizer.from_file(tokenizer_path)
-        tokenizer.add_special_tokens([TURN_START, TURN_END])
+        tokenizer = template_tokenizer(tokenizer_path)
 
         def encoded(parts):
             texts = ["".join(p[2]) for p in parts]
@@ -121,14 +137,14 @@ _PARTS = pa.schema([("conv_id", pa.int64()), ("part", pa.int32()), ("text", pa.s
 _DIGEST = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, n_tokens long"
 
 
-def conversation_digests(formatted: DataFrame) -> DataFrame:
-    """One row for each formatted conversation, read back from its texts and loss spans.
+def conversation_digests(formatted: DataFrame, tokenizer_path: str) -> DataFrame:
+    """One row for each formatted conversation, read back from its texts and the ids under the loss mask.
 
     ``turns_sha256`` covers role, line break, text and line break of every turn;
     ``loss_chars`` and ``loss_sha256`` cover the learned texts, unescaped.
     """
     def digest(batches):
-        now, found = None, []
+        now, found, tokenizer = None, [], template_tokenizer(tokenizer_path)
         for batch in batches:
             for row in (r for i in range(batch.num_rows) for r in batch.slice(i, 1).to_pylist()):
                 if row["part"] == 0:
@@ -139,8 +155,7 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
                 for role, text in read_turns(row["text"]):
                     now["turns"].update(f"{role}\n{text}\n".encode())
                     now["n_turns"] += 1
-                for span in row["loss_spans"]:
-                    learned = unescape(row["text"][span["start"]:span["end"]])
+                for learned in learned_texts(tokenizer, row["ids"], row["loss"]):
                     now["loss"].update(learned.encode())
                     now["loss_chars"] += len(learned)
                 now["formatted_chars"] += len(row["text"])

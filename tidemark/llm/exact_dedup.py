@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.sharding import assign_shards
-from tidemark.llm.tables import documents, stored
+from tidemark.llm.tables import documents, stored, unused_name, with_ids
 
 BUCKET_ENTRIES = 1_000_000
 
@@ -60,14 +60,14 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     """
     index = build_index(docs)
     text = F.coalesce(F.col("text"), F.lit(""))
-    kept = docs.join(index.select(F.col("keep_id").alias("_keep"), F.col("text_sha256").alias("_sha")),
-                     F.col("doc_id").eqNullSafe(F.col("_keep")) & (F.sha2(text, 256) == F.col("_sha")), "left_semi")
-    repeated = docs.groupBy("doc_id").count().filter("count > 1").select(F.col("doc_id").alias("_id"))
+    keep, digest = unused_name(docs, "keep"), unused_name(docs, "digest")
+    kept = docs.join(index.select(F.col("keep_id").alias(keep), F.col("text_sha256").alias(digest)),
+                     F.col("doc_id").eqNullSafe(F.col(keep)) & (F.sha2(text, 256) == F.col(digest)), "left_semi")
+    repeated = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     if repeated.isEmpty():
         return kept
-    same = F.col("doc_id").eqNullSafe(F.col("_id"))
-    once = kept.join(repeated, same, "left_semi").withColumn("_text", text).dropDuplicates(["doc_id", "_text"])
-    return kept.join(repeated, same, "left_anti").unionByName(once.drop("_text"))
+    once = with_ids(kept, repeated, "left_semi").withColumn(digest, F.xxhash64(text)).dropDuplicates(["doc_id", digest])
+    return with_ids(kept, repeated, "left_anti").unionByName(once.drop(digest))
 
 
 def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import arrow_batches, documents, stored, text_slices
+from tidemark.llm.tables import arrow_batches, documents, stored, text_slices, with_ids
 from tidemark.session import checkpoint_dir
 
 SHINGLE_WORDS = 5
@@ -313,8 +313,7 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, columns unchanged."""
-    kept = near_duplicates(docs).filter("kept").select(F.col("doc_id").alias("_kept"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    return with_ids(docs, near_duplicates(docs).filter("kept"), "left_semi")
 
 
 def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -45,6 +45,20 @@ def arrow_batches(spark: SparkSession, max_bytes: int) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until ``df`` has no column called so."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def with_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """``docs`` whose doc_id is (``left_semi``) or isn't (``left_anti``) among ``ids`` (doc_id), whatever other columns it has."""
+    other = unused_name(docs, "listed")
+    return docs.join(ids.select(F.col("doc_id").alias(other)), F.col("doc_id").eqNullSafe(F.col(other)), how)
+
+
 def word_count(text: Column) -> Column:
     """Number of words of a text; 0 for NULL."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

@@ -23,8 +23,10 @@ K = 20
 CELL_BITS = 5
 BLOCK_VECTORS = 16384
 BLOCK_QUERIES = 1024
-#: Larger components could overflow a 64-bit score.
-MOST = 1 << 26
+#: Larger components would not fit 64 bits once they are compared.
+MOST = 1 << 62
+#: Exact vectors read at once, in the order of their bounds.
+_STEP = 64
 _MATCH = "query_id long, vec_id long, score long"
 
 
@@ -35,12 +37,19 @@ def quantise(vectors: np.ndarray, bits: int = CELL_BITS) -> tuple[np.ndarray, np
     return ((vectors - low) // width).astype(np.uint8), low, width
 
 
+def products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Exact inner products; an error if one doesn't fit 64 bits."""
+    if float(np.abs(vectors).max(initial=0)) * float(np.abs(query).astype(float).sum()) < MOST:
+        return vectors @ query
+    return np.array((vectors.astype(object) @ query.astype(object)).tolist(), np.int64)
+
+
 def search_block(queries: np.ndarray, query_ids: np.ndarray, cells: np.ndarray, low: np.ndarray, width: np.ndarray,
                  exact: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each query its k best (query_id, vec_id, score) in one block; ids must ascend."""
-    middle = low + cells * width + (width - 1) / 2
+    middle = low + cells * width.astype(np.float64) + (width - 1) / 2
     about = queries.astype(np.float64) @ middle.T
-    slack = np.abs(queries) @ ((width - 1) / 2) + 1e-6 * (1 + np.abs(about).max(axis=1, initial=0))
+    slack = np.abs(queries) @ ((width - 1) / 2) + 1e-12 * (np.abs(queries) @ np.abs(middle).max(axis=0, initial=0)) + 1e-6
     found = []
     for q, own, bounds, error in zip(queries, query_ids, about, slack, strict=True):
         bounds = np.where(ids == own, -np.inf, bounds)
@@ -48,10 +57,16 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, cells: np.ndarray,
         near = near[np.isfinite(bounds[near])]
         if not len(near):
             continue
-        # The k best by bound give a first k-th exact score; whatever may still reach it is read too.
-        certain = (exact[near] @ q).min() if len(near) == k else -np.inf
+        # The k best by bound give a first k-th exact score. Whatever may still reach it is read, best bounds first.
+        certain = products(exact[near], q).min() if len(near) == k else -np.inf
         near = np.flatnonzero((bounds + error >= certain) & np.isfinite(bounds))
-        scores = exact[near] @ q
+        near = near[np.argsort(-bounds[near], kind="stable")]
+        scores = products(exact[near[:0]], q)
+        for start in range(0, len(near), _STEP):
+            if len(scores) >= k and bounds[near[start]] + error < np.partition(scores, -k)[-k]:
+                break
+            scores = np.append(scores, products(exact[near[start:start + _STEP]], q))
+        near = near[:len(scores)]
         best = np.lexsort((ids[near], -scores))[:k]
         found.append((np.full(len(best), own), ids[near[best]], scores[best]))
     return found
@@ -62,8 +77,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
 
     Both tables have vec_id and ``components`` (array of whole numbers).  A
     query's own vec_id is no candidate, and only vectors of the same length are
-    compared.  Rows with a NULL id or vector, a NULL component or one beyond
-    2^26 take no part.  Returns query_id, rank (from 1), vec_id and score, ties
+    compared.  Rows with a NULL id or vector or a NULL component take no part.
+    Scores that don't fit 64 bits are an error.  An empty table gives an empty
+    result.  Returns query_id, rank (from 1), vec_id and score, ties
     going to the smaller vec_id; rows with the same vec_id are separate
     candidates.
     """
@@ -103,6 +119,8 @@ def _blocks(vectors: DataFrame, size: int, cells: bool) -> DataFrame:
     def pack(table):
         ids = table.column("vec_id").to_numpy()
         values = table.column("components").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        if np.abs(values.astype(np.float64)).max() >= MOST:
+            raise OverflowError("a vector has components beyond 2^62")
         order = np.argsort(ids, kind="stable")
         ids, values = ids[order], np.ascontiguousarray(values[order])
         out = [values.shape[1], table.column("block")[0].as_py(), ids.tobytes(), values.tobytes()]
@@ -110,7 +128,7 @@ def _blocks(vectors: DataFrame, size: int, cells: bool) -> DataFrame:
         return pa.table({n: [v] for n, v in zip(names, out, strict=True)}).cast(_arrow(schema))
 
     valid = vectors.filter(F.col("vec_id").isNotNull() & (F.size("components") > 0)
-                           & F.forall("components", lambda c: F.coalesce(F.abs(c) <= MOST, F.lit(False))))
+                           & F.forall("components", lambda c: c.isNotNull()))
     valid = valid.select(F.col("vec_id").cast("long"), F.col("components").cast("array<long>"), F.size("components").alias("dim"))
     count = max(1, -(-valid.count() // size))
     spread = valid.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(count)))
@@ -126,7 +144,7 @@ def scaled(vectors: DataFrame, scale: int = 64) -> DataFrame:
     """vec_id and components: each component of ``embedding`` times ``scale``, rounded down; NULL if it isn't finite."""
     def whole(x):
         x = x.cast("double") * scale
-        return F.when(F.abs(x) <= MOST, F.floor(x))
+        return F.when(F.abs(x) < float("inf"), F.floor(x))
 
     return vectors.select("vec_id", F.transform("embedding", whole).alias("components"))
 

@@ -89,9 +89,8 @@ def test_counts_upsert_counts_a_replayed_batch_once(spark):
     root = tempfile.mkdtemp(prefix="tidemark-stream-")
     first, second = hourly_batches()
     table = f"{root}/counts"
-    hourly_streams.apply_count_batch(spark, spark.createDataFrame(first, HOURLY_ROWS), "s", 0, table)
-    hourly_streams.apply_count_batch(spark, spark.createDataFrame(second, HOURLY_ROWS), "s", 1, table)
-    hourly_streams.apply_count_batch(spark, spark.createDataFrame(second, HOURLY_ROWS), "s", 1, table)
+    for batch_id, rows in (0, first), (1, second), (1, second):
+        hourly_streams.apply_count_batch(hourly_streams.counts_table(spark, table), spark.createDataFrame(rows, HOURLY_ROWS), "s", batch_id)
     got = {(r.hour_path, r.name, r.value): (r["count"], r.last_landed_at.isoformat())
            for r in hourly_streams.read_counts(spark, table).collect()}
     assert got == {("2025/03/12/00", "a", 1): (4, "2025-03-11T18:00:01"),
@@ -255,6 +254,6 @@ def test_refetch_replaces_earlier_rows_and_failures_change_nothing(spark):
         await_all([response_streams.start_responses_stream(stream, f"{root}/tables", f"{root}/ckpt")])
     got = sorted((r.cur_page, r.movieCd) for r in response_streams.read_response_rows(spark, f"{root}/tables").collect())
     assert got == [(1, "a2"), (2, "c")]
-    response_streams.apply_response_batch(spark, spark.createDataFrame(batches[1], API_RESPONSES), f"{root}/tables")
+    response_streams.apply_response_batch(response_streams.rows_table(spark, f"{root}/tables"), spark.createDataFrame(batches[1], API_RESPONSES), "again", 0)
     again = sorted((r.cur_page, r.movieCd) for r in response_streams.read_response_rows(spark, f"{root}/tables").collect())
     assert again == got

@@ -24,6 +24,18 @@ def hour_paths(root: str, hours: Sequence[str], file_name: str = "data.csv") ->
     return [f"{root.rstrip('/')}/{hour}/{file_name}" for hour in hours]
 
 
+def _reader(spark: SparkSession):
+    return (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+            .option("lineSep", "\n")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("mode", "PERMISSIVE"))
+
+
+def csv_columns(spark: SparkSession, paths: Sequence[str] | str) -> list[str]:
+    """Column names in the header of the first of the files."""
+    return _reader(spark).csv(list(paths) if not isinstance(paths, str) else paths).columns
+
+
 def read_hour_csvs(spark: SparkSession, paths: Sequence[str] | str,
                    columns: Sequence[str] = ("name", "value")) -> DataFrame:
     """Read headed CSV files as text columns plus ``hour_path`` taken from each file's folder.
@@ -31,11 +43,6 @@ def read_hour_csvs(spark: SparkSession, paths: Sequence[str] | str,
     A line with fewer fields than columns has NULL in the missing ones.
     """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    rows = (spark.read.schema(schema)
-            .option("header", True).option("escape", '"').option("multiLine", True)
-            .option("lineSep", "\n")
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("mode", "PERMISSIVE")
-            .csv(list(paths) if not isinstance(paths, str) else paths))
+    rows = _reader(spark).schema(schema).csv(list(paths) if not isinstance(paths, str) else paths)
     hour = F.regexp_extract(F.col("_metadata.file_path"), HOUR_IN_PATH, 1)
-    return rows.select(F.when(hour != "", hour).alias("hour_path"), *columns)
+    return rows.select(F.when(hour != "", hour).alias("hour_path"), *[F.col(f"`{c.replace('`', '``')}`") for c in columns])

@@ -31,6 +31,18 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what a folder holds; none if there is no such folder."""
+    fs, jpath = _fs_path(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(jpath)] if fs.exists(jpath) else []
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder. Only for folders that the caller wrote itself."""
+    fs, jpath = _fs_path(spark, path)
+    fs.delete(jpath, True)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 

@@ -2,31 +2,19 @@
 
 from __future__ import annotations
 
-from concurrent.futures import Future
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions import timekeys as tk
 from tidemark.plans.hourly import typed_rows
-from tidemark.session import checkpoint_dir
-from tidemark.sources import storage
-from tidemark.streaming.runner import with_trigger
+from tidemark.sources.parts import PartsTable
+from tidemark.streaming.runner import start_batches, with_trigger
 
 GRACE_HOURS = 2
 COUNT_KEYS = ["hour_path", "name", "value"]
 
-COUNTS_SCHEMA = T.StructType([
-    T.StructField("name", T.StringType()),
-    T.StructField("value", T.LongType()),
-    T.StructField("count", T.LongType()),
-    T.StructField("last_landed_at", T.TimestampType()),
-    T.StructField("applied_stream", T.StringType()),
-    T.StructField("applied_batch", T.LongType()),
-    T.StructField("hour_path", T.StringType()),
-])
+COUNTS_SCHEMA = "hour_path string, name string, value bigint, count bigint, last_landed_at timestamp"
 
 
 def start_typed_ingest(rows: DataFrame, typed_path: str, rejects_path: str, checkpoint: str,
@@ -55,57 +43,30 @@ def is_on_time(grace_hours: int = GRACE_HOURS) -> F.Column:
     return F.unix_micros("landed_at") <= deadline
 
 
-def apply_count_batch(spark: SparkSession, batch: DataFrame, stream_id: str, batch_id: int,
-                      table_path: str) -> None:
-    """Add one batch of hourly rows to the stored counts, at most once per hour, stream and batch.
+def add_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*COUNT_KEYS).agg(
+        F.sum("count").cast("bigint").alias("count"), F.max("last_landed_at").alias("last_landed_at"))
 
-    Every stored hour records the last batch applied to it and the stream
-    it came from.  Hours that already hold this batch (a replay after a
-    restart) are skipped; a stream with a new checkpoint numbers its batches
-    from 0 again, which its own identity keeps apart.  One stream at a time
-    may write to a table.
-    """
+
+def counts_table(spark: SparkSession, table_path: str) -> PartsTable:
+    """Stored counts: every batch adds its own, and readers sum them up."""
+    return PartsTable(spark, table_path, COUNTS_SCHEMA, add_counts, order_by=["hour_path"])
+
+
+def apply_count_batch(table: PartsTable, batch: DataFrame, stream_id: str, batch_id: int) -> None:
+    """Add one batch of hourly rows to the stored counts, once even if it is replayed after a restart."""
     typed = typed_rows(batch).where(F.col("reason").isNull() & F.col("name").isNotNull()
                                     & F.col("value").isNotNull())
-    added = typed.groupBy(*COUNT_KEYS).agg(F.count(F.lit(1)).alias("count"),
-                                           F.max("landed_at").alias("last_landed_at"))
-    checkpoint_dir(spark)
-    added = added.checkpoint(eager=True)
-    hours = [r["hour_path"] for r in added.select("hour_path").distinct().collect()]
-    if not hours:
-        return
-    pooled = added
-    if storage.path_exists(spark, table_path):
-        stored = storage.read_parquet(spark, table_path, COUNTS_SCHEMA).where(F.col("hour_path").isin(*hours))
-        holds_batch = (F.col("applied_stream") == stream_id) & (F.col("applied_batch") >= batch_id)
-        done = {r["hour_path"] for r in stored.where(holds_batch).select("hour_path").distinct().collect()}
-        hours = [h for h in hours if h not in done]
-        if not hours:
-            return
-        pooled = (stored.select(*added.columns).unionByName(added)
-                  .where(F.col("hour_path").isin(*hours)))
-    merged = pooled.groupBy(*COUNT_KEYS).agg(
-        F.sum("count").cast("bigint").alias("count"), F.max("last_landed_at").alias("last_landed_at"))
-    merged = merged.select("*", F.lit(stream_id).alias("applied_stream"),
-                           F.lit(batch_id).cast("bigint").alias("applied_batch")).checkpoint(eager=True)
-    storage.write_partitions(merged, table_path, ["hour_path"])
+    table.append(typed.groupBy(*COUNT_KEYS).agg(F.count(F.lit(1)).alias("count"),
+                                                F.max("landed_at").alias("last_landed_at")), stream_id, batch_id)
 
 
 def start_counts_upsert(rows: DataFrame, table_path: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     """Keep a counts table per (hour, name, value) current as rows land, late rows included."""
-    spark = rows.sparkSession
-    checkpoint_dir(spark)
-    # The query's id is kept in its checkpoint, so it names the stream across restarts.
-    stream_id: Future[str] = Future()
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        apply_count_batch(spark, batch, stream_id.result(), batch_id, table_path)
-
-    query = with_trigger(rows.writeStream.foreachBatch(upsert)
-                         .option("checkpointLocation", checkpoint), available_now).start()
-    stream_id.set_result(query.id)
-    return query
+    table = counts_table(rows.sparkSession, table_path)
+    return start_batches(rows, lambda batch, stream, number: apply_count_batch(table, batch, stream, number),
+                         checkpoint, available_now)
 
 
 def start_on_time_counts(rows: DataFrame, counts_path: str, late_path: str, checkpoint: str,
@@ -126,4 +87,4 @@ def start_on_time_counts(rows: DataFrame, counts_path: str, late_path: str, chec
 
 def read_counts(spark: SparkSession, table_path: str) -> DataFrame:
     """Stored counts per (hour, name, value) with the last landing time behind each."""
-    return storage.read_parquet(spark, table_path, COUNTS_SCHEMA).select(*COUNT_KEYS, "count", "last_landed_at")
+    return counts_table(spark, table_path).read()

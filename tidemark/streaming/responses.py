@@ -1,91 +1,58 @@
 """Streaming response ingest: a later usable fetch of a request replaces the earlier rows.
 
-Two tables are kept, both partitioned by day: ``latest`` (per request, the
-fetch whose items are loaded) and ``rows`` (the flattened items, tagged with
-the fetch).  A micro-batch picks each request's best usable fetch, keeps only
-those newer than the stored one, and rewrites the touched days.  Replaying a
-batch finds nothing newer and changes nothing.
+Every batch appends the rows of its usable fetches, each tagged with its
+fetch.  Readers keep the rows of each request's latest fetch, and merging the
+stored parts drops the others.  So nothing that is stored is overwritten, and a
+stop at any point loses and repeats nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.plans.boxoffice import (
-    RECORD_COLUMNS, RECORD_SCHEMA, REQUEST, USED, classify_responses, flatten_items,
-)
-from tidemark.session import checkpoint_dir
-from tidemark.sources import storage
-from tidemark.streaming.runner import with_trigger
+from tidemark.plans.boxoffice import RECORD_COLUMNS, RECORD_SCHEMA, REQUEST, USED, classify_responses, flatten_items
+from tidemark.sources.parts import PartsTable
+from tidemark.streaming.runner import start_batches
 
-LATEST_SCHEMA = T.StructType([
-    T.StructField("param_name", T.StringType()),
-    T.StructField("param_value", T.StringType()),
-    T.StructField("cur_page", T.IntegerType()),
-    T.StructField("fetched_at", T.TimestampType()),
-    T.StructField("response_id", T.LongType()),
-    T.StructField("dt", T.StringType()),
-])
-ROWS_SCHEMA = T.StructType([*RECORD_SCHEMA.fields, T.StructField("response_id", T.LongType())])
+FETCH = ["fetched_at", "response_id"]
+_ROWS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RECORD_SCHEMA.fields)
+#: ``has_item`` is false for a fetch whose item list is empty: it has no row of its own, but replaces earlier ones.
+ROWS_SCHEMA = f"{_ROWS}, fetched_at timestamp, response_id bigint, has_item boolean"
 
 
-def apply_response_batch(spark: SparkSession, batch: DataFrame, root: str) -> None:
-    """Load one micro-batch of stored responses into the ``latest`` and ``rows`` tables."""
-    latest_path, rows_path = f"{root}/latest", f"{root}/rows"
-    used = classify_responses(batch).where(F.col("outcome") == USED)
-    candidates = used.select(*REQUEST, "fetched_at", "response_id", "items")
-    if storage.path_exists(spark, latest_path):
-        batch_days = [r["dt"] for r in batch.select("dt").distinct().collect()]
-        stored = storage.read_parquet(spark, latest_path, LATEST_SCHEMA).where(F.col("dt").isin(*batch_days))
-        known = stored.select(*[F.col(c).alias(f"_s_{c}") for c in stored.columns])
-        match = [candidates[c].eqNullSafe(known[f"_s_{c}"]) for c in REQUEST]
-        is_newer = (F.col("_s_response_id").isNull()
-                    | (F.col("fetched_at") > F.col("_s_fetched_at"))
-                    | ((F.col("fetched_at") == F.col("_s_fetched_at"))
-                       & (F.col("response_id") > F.col("_s_response_id"))))
-        candidates = (candidates.join(known, match, "left").where(is_newer)
-                      .select(*REQUEST, "fetched_at", "response_id", "items"))
-    winners = candidates.checkpoint(eager=True)
-    days = [r["dt"] for r in winners.select("dt").distinct().collect()]
-    if not days:
-        return
-    new_rows = flatten_items(winners, keep=["response_id"])
-    _rewrite_days(spark, rows_path, ROWS_SCHEMA, days, new_rows.select(*ROWS_SCHEMA.fieldNames()), winners)
-    _rewrite_days(spark, latest_path, LATEST_SCHEMA, days,
-                  winners.select(*LATEST_SCHEMA.fieldNames()), winners)
+def latest_fetches(rows: DataFrame) -> DataFrame:
+    """Only the rows of each request's latest fetch, once."""
+    fetch = F.struct(*FETCH)
+    latest = rows.withColumn("_latest", F.max(fetch).over(Window.partitionBy(*REQUEST))).where(fetch == F.col("_latest"))
+    return latest.drop("_latest")
 
 
-def _rewrite_days(spark: SparkSession, path: str, schema: T.StructType, days: list[str],
-                  incoming: DataFrame, winners: DataFrame) -> None:
-    """Stored rows of ``days`` minus the winners' requests, plus ``incoming``; days rewritten whole.
+def rows_table(spark: SparkSession, root: str) -> PartsTable:
+    return PartsTable(spark, f"{root}/rows", ROWS_SCHEMA, latest_fetches, order_by=["dt"])
 
-    The merged rows are materialised before the overwrite, so no plan reads
-    and overwrites the same files.
-    """
-    merged = incoming
-    if storage.path_exists(spark, path):
-        stored = storage.read_parquet(spark, path, schema).where(F.col("dt").isin(*days))
-        keys = winners.select(*[F.col(c).alias(f"_k_{c}") for c in REQUEST])
-        kept = stored.join(keys, [stored[c].eqNullSafe(keys[f"_k_{c}"]) for c in REQUEST], "left_anti")
-        merged = kept.unionByName(incoming)
-    storage.replace_partitions(merged.checkpoint(eager=True), path, ["dt"], days)
+
+def apply_response_batch(table: PartsTable, batch: DataFrame, stream_id: str, batch_id: int) -> None:
+    """Append the rows of one batch's usable responses."""
+    if table.has_batch(stream_id, batch_id):
+        return
+    used = classify_responses(batch).where(F.col("outcome") == USED)
+    known = table.read().select(*[F.col(c).alias(f"_{c}") for c in [*REQUEST, "response_id"]]).distinct()
+    seen = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in [*REQUEST, "response_id"]]
+    used = used.join(known, seen, "left_anti")  # a copy of a fetch that is stored already adds nothing
+    items = flatten_items(used, keep=FETCH).withColumn("has_item", F.lit(True))
+    empty = used.where(F.size("items") == 0).select(*REQUEST, *FETCH, F.lit(False).alias("has_item"))
+    table.append(items.unionByName(empty, allowMissingColumns=True), stream_id, batch_id)
 
 
 def start_responses_stream(responses: DataFrame, root: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
     """Flatten responses as they are stored; a later usable fetch replaces the earlier rows."""
-    spark = responses.sparkSession
-    checkpoint_dir(spark)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_response_batch(spark, batch, root)
-
-    return with_trigger(responses.writeStream.foreachBatch(apply)
-                        .option("checkpointLocation", checkpoint), available_now).start()
+    table = rows_table(responses.sparkSession, root)
+    return start_batches(responses, lambda batch, stream, number: apply_response_batch(table, batch, stream, number),
+                         checkpoint, available_now)
 
 
 def read_response_rows(spark: SparkSession, root: str) -> DataFrame:
-    return storage.read_parquet(spark, f"{root}/rows", ROWS_SCHEMA).select(*RECORD_COLUMNS)
+    return rows_table(spark, root).read().where("has_item").select(*RECORD_COLUMNS)

@@ -7,9 +7,10 @@ per day and movie holding the greatest figures listed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions import timekeys as tk
 from tidemark.functions.codes import is_calendar_day
 from tidemark.operators.dimension import DAY, MOVIE_ATTRS, MOVIE_KEY
 from tidemark.plans.dimension import dimension_merge, feed_table
@@ -48,6 +49,34 @@ def weekly_chart(feed: DataFrame) -> DataFrame:
             .select("week_start", MOVIE_KEY, "movieNm", "audience", "sales", "rank", "prev_rank", "audience_total"))
 
 
+def published_at(week_start: Column) -> Column:
+    """Epoch microseconds at which a week's chart is published: 10:10 UTC on the Monday after it, when the daily jobs run."""
+    return (F.unix_date(week_start) + 7) * F.lit(24 * tk.MICROS_PER_HOUR) + F.lit(610 * tk.MICROS_PER_MINUTE)
+
+
+def chart_revisions(feed: DataFrame) -> DataFrame:
+    """Every movie's week as first published and as known now, with the number of days that came too late.
+
+    Both charts come from one pass: a day's greatest audience is taken over
+    all rows, and over those that were there at publication.
+    """
+    known = feed.where(F.col(MOVIE_KEY).isNotNull() & F.col("audiCnt").isNotNull() & is_calendar_day(F.col(DAY)))
+    week = F.date_trunc("week", F.to_date(DAY, "yyyyMMdd")).cast("date")
+    in_time = F.unix_micros("loaded_at") <= published_at(F.col("week_start"))
+    days = (known.withColumn("week_start", week).groupBy("week_start", DAY, MOVIE_KEY)
+            .agg(F.max("audiCnt").alias("audience"), F.max(F.when(in_time, F.col("audiCnt"))).alias("published")))
+    weeks = days.groupBy("week_start", MOVIE_KEY).agg(
+        F.sum("published").alias("published_audience"), F.sum("audience").alias("audience"),
+        F.count_if(F.col("published").isNull()).cast("int").alias("late_days"))
+
+    def rank(of: str) -> Column:
+        return F.rank().over(Window.partitionBy("week_start").orderBy(F.desc_nulls_last(of)))
+
+    published_rank = F.when(F.col("published_audience").isNotNull(), rank("published_audience"))
+    return weeks.select("week_start", MOVIE_KEY, "published_audience", "audience", published_rank.alias("published_rank"),
+                        rank("audience").alias("rank"), "late_days")
+
+
 def market_shares(feed: DataFrame, dimension: DataFrame) -> DataFrame:
     """Monthly audience and sales of each group of movies with the same attributes in ``dimension``."""
     month = F.date_format("day", "yyyyMM").alias("month")
@@ -108,6 +137,11 @@ def weekly_chart_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return weekly_chart(feed_table(spark, base_dir))
 
 
+def chart_revision_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which movies' weekly audience and rank changed after the chart was published."""
+    return chart_revisions(feed_table(spark, base_dir))
+
+
 def market_share_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly market shares of domestic, foreign and multi-national movies, as the merged dimension knows them."""
     return market_shares(feed_table(spark, base_dir), dimension_merge(spark, base_dir))

@@ -14,13 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.typing import integer_text, is_missing
+from tidemark.session import checkpoint_dir
 from tidemark.sources import storage
 from tidemark.sources.csv_files import csv_columns, read_hour_csvs
 
 HOUR = "hour_path"
 BOOLEAN_TEXT = r"^(?i:true|false)\z"
-#: A decimal number, and one with a point or an exponent. ASCII white space around it is left out.
-NUMBER_TEXT = r"^[\x09-\x0D ]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[\x09-\x0D ]*\z"
+#: A decimal number with spaces around it, and what tells it from an integer.
+NUMBER_TEXT = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 FRACTION_TEXT = r"[.eE]"
 #: What is gathered about a column: missing fields, fields, and fields that each type fits.
 EVIDENCE = ("missing", "fields", "booleans", "integers", "numbers", "fractions")
@@ -67,7 +68,7 @@ def typed(text: Column, kind: str) -> Column:
     """A field as its column's type; missing ones are NULL, and strings stay as they are."""
     there = F.when(~is_missing(text), text)
     return {"boolean": F.lower(there) == "true", "bigint": integer_text(there),
-            "double": F.btrim(there, F.lit(" \t\n\x0b\x0c\r")).cast("double"), "string": there}[kind]
+            "double": F.btrim(there, F.lit(" ")).cast("double"), "string": there}[kind]
 
 
 def store_inferred(spark: SparkSession, paths: Sequence[str] | str, table_path: str) -> DataFrame:
@@ -76,6 +77,7 @@ def store_inferred(spark: SparkSession, paths: Sequence[str] | str, table_path:
     All files must have the same header.  Every column and row is kept, and
     hours that are stored again are replaced.
     """
+    checkpoint_dir(spark)
     columns = csv_columns(spark, paths)
     rows = read_hour_csvs(spark, paths, columns)
     report = column_types(rows, columns).checkpoint()

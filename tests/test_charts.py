@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from tests.tables import utc
 from tidemark.plans import charts
 from tidemark.sources.tables import DAILY_FEED, DIMENSION
 
@@ -51,3 +52,13 @@ def test_forecasts_need_an_earlier_day(spark):
     feed = feed_of(spark, [("20240110", "1", None, 5, None), ("20240111", "1", None, 7, None), ("20240111", "2", None, 7, None)])
     assert [(r.dt, r.movieCd, round(r.forecast, 6)) for r in charts.forecast_audiences(feed, "20240101", "20240131").collect()] == [
         ("20240111", "1", 5.0)]
+
+
+def test_revisions_compare_the_published_chart_with_late_rows(spark):
+    def row(day, movie, audience, loaded):
+        return (day, movie, "Made-up", None, None, None, audience, None, None, None, utc(loaded))
+
+    rows = [row("20240101", "a", 10, "2024-01-02 01:00:00"), row("20240102", "a", 5, "2024-01-08 10:10:00"), row("20240103", "a", 9, "2024-01-08 10:10:01"),
+            row("20240107", "b", 12, "2024-01-08 01:00:00"), row("20240107", "b", 14, "2024-02-08 01:00:00"), row("20240107", "c", 30, "2024-02-08 01:00:00")]
+    got = {tuple(r)[1:] for r in charts.chart_revisions(spark.createDataFrame(rows, DAILY_FEED)).collect()}
+    assert got == {("a", 15, 24, 1, 2, 1), ("b", 12, 14, 2, 3, 0), ("c", None, 30, None, 1, 1)}

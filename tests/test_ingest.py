@@ -8,8 +8,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tests.tables import table_folder, utc
-from tidemark.plans import boxoffice, feed, ledger
+from tidemark.plans import boxoffice, catchup, feed, ledger, response_fields
 from tidemark.sources import storage
+from tidemark.sources.tables import API_RESPONSES
 
 
 def body(items, dt="20240101", page=1):
@@ -129,3 +130,59 @@ def test_title_model_predicts_every_target_and_holds_accuracy(spark, sf_medium):
     holdout = [m for m in targets if m.label is not None]
     correct = sum(predictions[m.movieCd] == m.label for m in holdout)
     assert holdout and correct / len(holdout) >= 0.75
+
+
+def test_rows_by_parameter_read_back_in_one_read(spark, tmp_path):
+    def row(day, name, value, movie):
+        tag = {"multiMovieYn": None, "repNationCd": None} | ({name: value} if name in ("multiMovieYn", "repNationCd") else {})
+        return (day, name, value, 1, 2, movie, "Made-up", None, tag["multiMovieYn"], tag["repNationCd"], 5, None, 1, 1)
+
+    rows = [row("20240101", None, None, "a"), row("20240101", "multiMovieYn", "Y", "a"), row("20240101", "multiMovieYn", "Y", "a"),
+            row("20240101", "repNationCd", None, "b"), row("00240102", "repNationCd", "K", None), row("20240103", "area", "a/b +%2F=ü", "c")]
+    for _ in range(2):
+        boxoffice.write_by_parameter(spark.createDataFrame(rows, boxoffice.RECORD_SCHEMA), str(tmp_path / "raw"))
+    assert sorted(map(repr, map(tuple, boxoffice.read_by_parameter(spark, str(tmp_path / "raw")).collect()))) == sorted(map(repr, rows))
+
+
+def test_exactly_the_valid_json_bodies_are_used_whatever_the_session(spark):
+    bodies = {'{"result":{"items":[]}}': "used", ' {"result":{"items":[],"items":[]}} \n': "used", '{"result":{"items":[]}},"end"] junk': "malformed",
+              '{"result":{"items":[]}} x': "malformed", '{"result":{"items":{}}}': "malformed", '{"result":{"items":[]}}, 1': "malformed", "": "malformed"}
+    other = spark.newSession()
+    other.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    rows = [(i, "20240101", None, None, i, utc("2024-01-02 01:00:00"), 200, body) for i, body in enumerate(bodies)]
+    got = boxoffice.classify_responses(other.createDataFrame(rows, API_RESPONSES)).collect()
+    assert {r.body: r.outcome for r in got} == bodies
+
+
+def test_catch_up_sends_each_attempt_once_and_marks_complete_days(spark, tmp_path):
+    good = json.dumps({"result": {"items": [{"movieCd": "m1", "rank": "1"}]}})  # made up, like all answers here
+    answers = {("20240101", None): [(200, good)], ("20240101", "Y"): [(500, "{}"), (200, good)], ("20240102", None): [(200, "{"), (200, "{")]}
+
+    def send(request):
+        with open(tmp_path / "log", "a") as log:
+            log.write(f"{request.dt} {request.param_value} {request.cur_page} {request.attempt}\n")
+        given = answers.get((request.dt, request.param_value), [(200, good)] if request.dt == "20240101" else [])
+        return given[request.attempt - 1] if request.attempt <= len(given) else None
+
+    days = spark.createDataFrame([("20240101",), ("20240102",)], "dt string")
+    pages = spark.createDataFrame([("20240101", None, None, 1), ("20240101", None, None, 2)], "dt string, param_name string, param_value string, cur_page int")
+    got = {(r.dt, r.param_value, r.cur_page): (r.n_attempts, r.status, r.n_items, r.day_done)
+           for r in catchup.catch_up(spark, days, pages, send, str(tmp_path / "out")).collect()}
+    assert len(got) == 11 and got["20240101", None, 2] == (1, 200, 1, True) and got["20240101", "Y", 1] == (2, 200, 1, True)
+    assert got["20240102", None, 1] == (2, 200, None, False) and got["20240102", "K", 1] == (2, None, None, False)
+    log = (tmp_path / "log").read_text().splitlines()
+    assert len(log) == len(set(log)) == sum(n for n, *_ in got.values())
+    assert [r.dt for r in spark.read.parquet(str(tmp_path / "out/done")).collect()] == ["20240101"]
+    assert spark.read.parquet(str(tmp_path / "out/raw")).count() == 6
+
+
+def test_inventory_finds_new_fields_at_any_depth(spark):
+    deep = '{"a":' * 300 + "1" + "}" * 300
+    bodies = ['{"result":{"items":[{"movieCd":"1","new":[{"x":null},{"x":2.5}]},{"movieCd":7}]}}', '{"fault":true,"fault":{"code":"x"}}', '{"a":NaN}', "{", "[1]", deep]
+    rows = [(i, f"2024010{i + 1}", None, None, 1, utc("2024-01-02 01:00:00"), 500, body) for i, body in enumerate(bodies)]
+    got = {(r.path, r.kind): tuple(r)[2:] for r in response_fields.inventory(spark.createDataFrame(rows + rows[:1], API_RESPONSES)).collect()}
+    assert got["result.items[].movieCd", "string"] == (1, 1, "20240101", "20240101", True)
+    assert got["result.items[].new[].x", "number"] == (1, 1, "20240101", "20240101", False)
+    assert got["result.items[]", "object"] == (2, 1, "20240101", "20240101", True)
+    assert got["fault", "object"][0] == 1 and ("fault", "boolean") not in got and ("[]", "number") in got
+    assert got[".".join("a" * 300), "number"][0] == 1 and ("a", "number") not in got

@@ -5,12 +5,15 @@ from __future__ import annotations
 import tempfile
 from collections import Counter
 
+import pytest
+
 from tests.tables import utc
 from tidemark.plans.dimension_store import DimensionStore
 from tidemark.plans.ledger import read_meta_outputs, read_movie_outputs, run_movies_after
 from tidemark.sources.tables import API_RESPONSES, DAILY_FEED, DIMENSION, DONE_LEDGER, HOURLY_ROWS
 from tidemark.streaming import feed as feed_streams
 from tidemark.streaming import hourly as hourly_streams
+from tidemark.streaming import release, watch
 from tidemark.streaming import responses as response_streams
 from tidemark.streaming.runner import await_all, landing_stream
 
@@ -257,3 +260,67 @@ def test_refetch_replaces_earlier_rows_and_failures_change_nothing(spark):
     response_streams.apply_response_batch(response_streams.rows_table(spark, f"{root}/tables"), spark.createDataFrame(batches[1], API_RESPONSES), "again", 0)
     again = sorted((r.cur_page, r.movieCd) for r in response_streams.read_response_rows(spark, f"{root}/tables").collect())
     assert again == got
+
+
+def release_in(spark, root, steps):
+    """Land each step's feed rows and markers, and drain the stream after every one."""
+    for name, schema in ("feed", DAILY_FEED), ("ledger", DONE_LEDGER):
+        land(spark, [], schema, f"{root}/{name}")
+    for feed_rows, markers in steps:
+        land(spark, feed_rows, DAILY_FEED, f"{root}/feed")
+        land(spark, markers, DONE_LEDGER, f"{root}/ledger")
+        streams = [landing_stream(spark, f"{root}/{name}", schema) for name, schema in (("feed", DAILY_FEED), ("ledger", DONE_LEDGER))]
+        await_all([release.start_feed_release(*streams, f"{root}/out", f"{root}/ckpt")])
+
+
+def test_rows_and_markers_are_released_whichever_comes_first(spark, tmp_path):
+    early, late = feed_row("20240101", "m1", None, None, "2024-01-02 01:00:00"), feed_row("20240101", "m2", None, None, "2024-03-01 01:00:00")
+    other = feed_row("20240102", None, None, None, "2024-01-03 01:00:00")
+    marker = ("dailyboxoffice", "20240101", utc("2024-01-02 02:00:00"))
+    again = ("dailyboxoffice", "20240101", utc("2024-02-01 02:00:00"))
+    wrong = ("movies_after", "20240102", utc("2024-01-03 02:00:00"))
+    release_in(spark, tmp_path / "marker", [([], [marker, wrong]), ([early, early, other], []), ([late], [again])])
+    release_in(spark, tmp_path / "rows", [([early, early, other], [wrong]), ([], []), ([late], [marker]), ([], [again])])
+    for root in tmp_path / "marker", tmp_path / "rows":
+        got = sorted((r.movieCd, str(r.released_at)) for r in release.read_released(spark, f"{root}/out").collect())
+        assert got == [("m1", "2024-01-02 02:00:00")] * 2 + [("m2", "2024-03-01 01:00:00")]
+
+
+def test_a_release_stopped_midway_runs_again_without_losing_or_repeating_rows(spark, tmp_path):
+    rows = [feed_row("20240101", "m1", None, None, "2024-01-02 01:00:00")]
+    feed = spark.createDataFrame(rows, DAILY_FEED).selectExpr("*", "CAST(NULL AS TIMESTAMP) marked_at")
+    marker = spark.createDataFrame([("20240101", utc("2024-01-02 02:00:00"))], "dt string, marked_at timestamp")
+    for stopped in ("landed", "markers", "released"):
+        root = str(tmp_path / stopped)
+        release.ReleaseTables(spark, root).apply(feed, "s", 0)
+        batch = feed.unionByName(marker, allowMissingColumns=True)
+        tables = release.ReleaseTables(spark, root)
+        getattr(tables, stopped).append = lambda *args: 1 / 0
+        with pytest.raises(ZeroDivisionError):
+            tables.apply(batch, "s", 1)
+        for _ in range(2):
+            release.ReleaseTables(spark, root).apply(batch, "s", 1)
+        assert release.read_released(spark, root).count() == 2
+
+
+def test_hours_close_by_time_alone_and_alerts_come_once(spark, tmp_path):
+    def rows(day, hour, n, landed):
+        return [(i, f"2025/03/{day}/{hour}", "a", "x", utc(landed)) for i in range(n)]
+
+    told = []
+    batches = [rows("12", "00", 5, "2025-03-11 16:05:00"), rows("12", "01", 4, "2025-03-11 17:05:00"),
+               rows("12", "00", 1, "2025-03-11 18:00:00") + rows("13", "00", 2, "2025-03-12 18:00:00") + rows("12", "00", 9, "2025-03-12 18:00:00"),
+               rows("13", "00", 1, "2025-03-12 18:00:01") + rows("11", "00", 1, "2025-03-12 18:00:01")]
+    for batch in batches:
+        land(spark, batch, HOURLY_ROWS, f"{tmp_path}/landing")
+        for _ in range(2):
+            watcher = watch.HourWatch(spark, f"{tmp_path}/watch", told.extend, "2025/03/12/00", "2025/03/13/01")
+            await_all([watch.start_hour_watch(landing_stream(spark, f"{tmp_path}/landing", HOURLY_ROWS), watcher, f"{tmp_path}/ckpt")])
+    assert "2025/03/13/01" not in {r.hour_path for r in watcher.closed.read().collect()}
+    watcher.finish()
+    watcher.finish()
+    closed = {r.hour_path: (r.n_rows, r.expected, r.alert) for r in watcher.closed.read().collect()}
+    assert len(closed) == watcher.closed.read().count() == 26
+    assert closed["2025/03/12/00"] == (6, None, None) and closed["2025/03/12/02"] == (0, None, "missing")
+    assert closed["2025/03/13/00"] == (2, 6.0, "low") and closed["2025/03/13/01"] == (0, 4.0, "missing")
+    assert sorted(r.hour_path for r in told) == sorted(h for h, (*_, alert) in closed.items() if alert)

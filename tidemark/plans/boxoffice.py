@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,7 +44,8 @@ RECORD_SCHEMA = T.StructType([
     T.StructField("showCnt", T.IntegerType()),
 ])
 RECORD_COLUMNS = RECORD_SCHEMA.fieldNames()
-RAW_PARTITIONS = ("dt", "param_name", "param_value")
+PARAMETERS = ("param_name", "param_value")
+RAW_PARTITIONS = ("dt", *PARAMETERS)
 
 USED, SUPERSEDED, FAILED, MALFORMED = "used", "superseded", "failed", "malformed"
 
@@ -65,9 +66,13 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     responses = responses.repartition(*REQUEST)
     copy = Window.partitionBy(*REQUEST, "response_id")
     first_copy = copy.orderBy("fetched_at")
-    # The parser stops after the first value. Inside an array with an end mark, anything that follows shows.
-    framed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(',"end"]')))
-    whole = F.when(F.size(F.try_variant_get(framed, "$", "array<variant>")) == 2, framed)
+    # Repeated object names are valid JSON, whatever the session was started with.
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The parser stops after the first value. Inside an array that ends with the body's own digest, anything that follows shows.
+    end = F.sha2("body", 256)
+    framed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(',"'), end, F.lit('"]')))
+    is_whole = (F.size(F.try_variant_get(framed, "$", "array<variant>")) == 2) & (F.try_variant_get(framed, "$[1]", "string") == end)
+    whole = F.when(is_whole, framed)
     parsed = F.when(F.col("status") == 200, whole)
     items = F.try_variant_get(parsed, "$[0].result.items", "array<variant>")
     deduped = (responses
@@ -145,13 +150,40 @@ def records_to_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return flatten_items(classified.where(F.col("outcome") == USED))
 
 
+def write_by_parameter(rows: DataFrame, path: str) -> None:
+    """Store whole days of feed rows under ``dt=``, and below it those of a request parameter under its name and value.
+
+    The rows of requests without a parameter lie in the day's folder itself.
+    They are written first, as that replaces the whole day.
+    """
+    rows = rows.checkpoint(eager=True)
+    storage.write_partitions(rows.where("param_name is null").drop(*PARAMETERS, *MOVIE_ATTRS), path, [DAY])
+    for (name,) in rows.where("param_name is not null").select("param_name").distinct().collect():
+        own = rows.where(F.col("param_name") == name).drop(*MOVIE_ATTRS).withColumn(name, F.col("param_value"))
+        storage.write_partitions(own.drop(*PARAMETERS), path, [DAY, name])
+
+
+def read_by_parameter(spark: SparkSession, path: str) -> DataFrame:
+    """All rows that :func:`write_by_parameter` stored, in one read; their day and parameter come from the folders' names."""
+    folders = T.StructType([f for f in RECORD_SCHEMA if f.name not in (DAY, *PARAMETERS, *MOVIE_ATTRS)])
+    rows = spark.read.schema(folders).option("recursiveFileLookup", True).parquet(path)
+
+    def folder(pattern: str) -> Column:
+        """A part of the folders' names, unescaped; NULL for none and for the folder of NULL."""
+        found = F.regexp_extract(F.col("_metadata.file_path"), pattern, 1)
+        text = F.url_decode(F.replace(F.url_decode(F.replace(found, F.lit("+"), F.lit("%2B"))), F.lit("+"), F.lit("%2B")))
+        return F.when(~found.isin("", "__HIVE_DEFAULT_PARTITION__"), text)
+
+    rows = rows.select("*", folder("/dt=([^/]*)/").alias(DAY), folder("/dt=[^/]*/([^/=]*)=").alias("param_name"),
+                       folder("/dt=[^/]*/[^/=]*=([^/]*)/").alias("param_value"))
+    return rows.withColumns({a: F.when(F.col("param_name") == a, F.col("param_value")) for a in MOVIE_ATTRS}).select(*RECORD_COLUMNS)
+
+
 def partitioned_write(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store the feed rows partitioned by day and request parameter; report each partition."""
     out = run_dir(spark, "partitioned_write") + "/raw"
-    rows = responses_to_records(responses_table(spark, base_dir))
-    storage.write_partitions(rows, out, RAW_PARTITIONS)
-    stored = storage.read_parquet(spark, out, RECORD_SCHEMA)
-    return stored.groupBy(*RAW_PARTITIONS).agg(F.count(F.lit(1)).alias("n_rows"))
+    write_by_parameter(responses_to_records(responses_table(spark, base_dir)), out)
+    return read_by_parameter(spark, out).groupBy(DAY, *PARAMETERS).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def partition_replace(spark: SparkSession, base_dir: str, day: str = RELOAD_DAY) -> DataFrame:

@@ -196,3 +196,45 @@ def test_backfill_stopped_before_any_write_resumes_with_unchanged_reports(spark,
         assert rows(store.read_current()) == rows(merge_dimension(dim(spark, PREVIOUS), feed))
         assert store.applied_days() == ["20240101", "20240102"]
     assert stop_at > 5
+
+
+def test_daily_runs_and_backfills_share_one_record_of_applied_days(spark):
+    """A day that a daily run applied keeps its report, and every day's dimension is complete."""
+    days = [("20240101", "m5", "Y", None), ("20240102", "m5", "Z", "F"), ("20240102", "m6", None, None), ("20240103", "m7", None, "K")]
+    feed = spark.createDataFrame(days, FEED_TYPE)
+
+    def batch(day):
+        return feed.where(F.col("dt") == day)
+
+    for first, later in (("20240101", "20240103"), ("20240102", "20240101"), ("20240103", "20240102")):
+        store = new_store(spark)
+        store.install(dim(spark, PREVIOUS))
+        store.run_day(batch(first), first)
+        store.run_day(batch(later), later)
+        reports = rows(store.read_reports())
+        store.backfill(feed, "20240101", "20240131")
+        assert reports < rows(store.read_reports()) and store.applied_days() == ["20240101", "20240102", "20240103"]
+        assert rows(store.read_current()) == rows(merge_dimension(dim(spark, PREVIOUS), feed))
+        for day in store.applied_days():
+            assert rows(store.read_day(day)) == rows(merge_dimension(dim(spark, PREVIOUS), feed.where(F.col("dt") <= day)))
+
+
+def test_a_created_dimension_counts_its_day_as_applied(spark):
+    feed = spark.createDataFrame([("20240101", "m5", "Y", None), ("20240102", "m6", None, "K")], FEED_TYPE)
+    store = new_store(spark)
+    store.run_day(feed.where("dt = '20240101'"), "20240101")
+    store.backfill(feed, "20240101", "20240131")
+    assert {tuple(r) for r in store.read_reports().collect()} == {("20240102", 1, 1, 2, True)}
+    assert rows(store.read_day("20240101")) == {("m5", "Y", None)}
+
+
+def test_only_a_failed_assertion_is_reported_as_missing_growth(spark, monkeypatch):
+    from tidemark.plans import dimension_store
+
+    report = dimension_store.GrowthReport("20240101", 5, 1, 5)
+    with pytest.raises(GrowthCheckFailed):
+        dimension_store.assert_growth(spark, report)
+    monkeypatch.setattr(dimension_store.F, "assert_true", lambda *args: F.expr("1 DIV 0"))
+    with pytest.raises(Exception) as failure:
+        dimension_store.assert_growth(spark, report)
+    assert not isinstance(failure.value, GrowthCheckFailed)

@@ -7,11 +7,11 @@ Layout under the store's root folder:
 * ``growth_reports`` -- one growth report per applied day, partitioned by ``dt``.
 * ``history``  -- per day, the keys whose attribute pair that day changed
   (the day's change set), partitioned by ``valid_from``.
-* ``baseline`` -- the dimension before the first backfill; with ``history`` it
-  gives the dimension after any applied day.
-* ``open_days`` -- days of the backfill run last started.
-* ``applied_days`` -- days already folded in by a backfill; recording them here
-  is what makes a run count.
+* ``baseline`` -- the dimension before the first day was applied; with ``history``
+  it gives the dimension after any applied day.
+* ``open_days`` -- days of the run last started.
+* ``applied_days`` -- days already folded in, by a daily run or a backfill;
+  recording them here is what makes a run count.
 
 An append never reads and overwrites the same folder in one plan: it copies
 ``current`` to ``backup`` first and merges from the backup.  If a run stops
@@ -25,7 +25,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,7 +64,9 @@ def assert_growth(spark: SparkSession, report: "GrowthReport") -> None:
     rule = (F.col("n_merged") > F.col("n_previous")) & (F.col("n_merged") > F.col("n_batch"))
     try:
         row.select(F.assert_true(rule, F.lit(f"dimension did not grow on {report.dt}"))).collect()
-    except Exception as failure:
+    except PySparkException as failure:
+        if failure.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
         raise GrowthCheckFailed(f"dimension did not grow on {report.dt}: {report}") from failure
 
 
@@ -174,8 +177,10 @@ class DimensionStore:
 
         Create keeps the batch rows as they are (repeats included).  Append
         backs up, merges, writes the growth report and only then replaces the
-        live dimension.  With ``strict`` a report that fails the strict growth
-        rule stops the run before the overwrite.
+        live dimension.  The report's counts are observed while the merge is
+        computed.  With ``strict`` a report that fails the strict growth
+        rule stops the run before the overwrite.  Either way the day is then
+        recorded as applied, so no backfill folds it in again.
         """
         mode = mode or self.mode()
         if mode not in (CREATE, APPEND):
@@ -183,15 +188,22 @@ class DimensionStore:
         batch = batch.select(*self.columns)
         if mode == CREATE:
             self.replace(batch)
+            storage.write_table(self.read_current(), self.baseline_path)
+            self._write_days([day], self.applied_path, "overwrite")
             return None
         checkpoint_dir(self.spark)
-        previous = self.previous_generation()
-        merged = merge_dimension(previous, batch, self.key, self.attrs).checkpoint(eager=True)
-        report = GrowthReport(day, previous.count(), batch.count(), merged.count())
+        previous = self._begin([day])
+        counts = [Observation() for _ in range(3)]
+        n_rows = F.count(F.lit(1)).alias("n")
+        merged = merge_dimension(previous.observe(counts[0], n_rows), batch.observe(counts[1], n_rows), self.key, self.attrs)
+        merged = merged.observe(counts[2], n_rows).checkpoint(eager=True)
+        report = GrowthReport(day, *[count.get["n"] for count in counts])
+        self._store_changes(batch.withColumn(DAY, F.lit(day)), [day])
         self.write_report(report)
         if strict:
             assert_growth(self.spark, report)
-        self.replace(merged)
+        self._write_current(merged)
+        self._write_days([day], self.applied_path, "append")
         return report
 
     def _read_days(self, path: str) -> list[str]:
@@ -231,15 +243,29 @@ class DimensionStore:
         for days in filter(None, runs):
             self._apply_days(in_range, days)
 
-    def _apply_days(self, feed: DataFrame, days: list[str]) -> None:
+    def _begin(self, days: list[str]) -> DataFrame:
+        """Back the dimension up, note the days about to be applied and give the backup."""
         start = self.previous_generation()
         if not self.applied_days():
             storage.write_table(start, self.baseline_path)
         self._write_days(days, self.open_path, "overwrite")
-        rows = feed.where(F.col(DAY).isin(days)).select(self.key, DAY, *self.attrs)
+        return start
+
+    def _store_changes(self, rows: DataFrame, days: list[str]) -> None:
+        """Store the change sets of ``days``; a day that was applied before keeps what it changed then."""
+        rows = rows.select(self.key, DAY, *self.attrs)
+        if again := set(days) & set(self.applied_days()):
+            if storage.path_exists(self.spark, self.history_path):
+                earlier = self.read_history().where(F.col("valid_from").isin(*again))
+                rows = rows.unionByName(earlier.withColumnRenamed("valid_from", DAY))
         states = daily_states(rows, self.key, self.attrs, DAY, start=self._as_of(F.col("valid_from") < days[0]))
         changes = states.where("changed").select(*self.columns, F.col(DAY).alias("valid_from"))
         storage.replace_partitions(changes.checkpoint(eager=True), self.history_path, ["valid_from"], days)
+
+    def _apply_days(self, feed: DataFrame, days: list[str]) -> None:
+        start = self._begin(days)
+        rows = feed.where(F.col(DAY).isin(days)).select(self.key, DAY, *self.attrs)
+        self._store_changes(rows, days)
         batch_sizes = rows.groupBy(DAY).agg(F.count(F.lit(1)).alias("n_batch"))
         totals = new_keys_per_day(rows, self.key, DAY, known=start.select(self.key))
         by_day = Window.orderBy(DAY)
@@ -253,7 +279,7 @@ class DimensionStore:
         self._write_days(days, self.applied_path, "append")
 
     def _as_of(self, is_covered: F.Column) -> DataFrame:
-        """The state before the first backfill with the covered change sets of applied days folded in."""
+        """The state before the first applied day with the covered change sets of applied days folded in."""
         baseline = storage.read_parquet(self.spark, self.baseline_path, self.schema)
         if not storage.path_exists(self.spark, self.history_path):
             return baseline
@@ -261,5 +287,5 @@ class DimensionStore:
         return merge_dimension(baseline, self.read_history().where(is_covered & applied), self.key, self.attrs)
 
     def read_day(self, day: str) -> DataFrame:
-        """The dimension as it stood after ``day``, from the days that backfills applied."""
+        """The dimension as it stood after ``day``, from the days applied so far."""
         return self._as_of(F.col("valid_from") <= day)

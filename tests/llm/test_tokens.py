@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tidemark.llm import tokens
 from tidemark.llm.tokens import encoder
 
 # Made up for the test: marks that split words, endings after apostrophes, letters that only combine in one case.
@@ -35,3 +37,17 @@ def test_odd_texts(name):
 @given(st.lists(st.lists(PIECES, max_size=12).map("".join), min_size=1, max_size=4))
 def test_any_mix_of_pieces(name, texts):
     check(name, texts)
+
+
+def test_an_idle_encoder_forgets_its_segments_and_goes_on(monkeypatch):
+    monkeypatch.setattr(tokens, "IDLE_SECONDS", 0.2)
+    coder = tokens.SegmentEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), 2)
+    texts = pa.array(["one two", None])
+    with coder as ids_of:
+        before = ids_of.encode(texts)[0].tolist()
+        assert coder.spaced
+    with coder:
+        time.sleep(0.5)
+        assert coder.spaced  # in use again
+    time.sleep(0.5)
+    assert not coder.spaced and coder.encode(texts)[0].tolist() == before

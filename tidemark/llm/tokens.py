@@ -9,6 +9,7 @@ white space are encoded whole.
 from __future__ import annotations
 
 import os
+import threading
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,10 @@ _SPACE_RUN = r" [\x09-\x0D\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}
 #: A tokenizer that drops white space splits here anyway. Apostrophes may begin an ending such as 's.
 #: The capital dotted I becomes an i and a mark in lower case, so it isn't taken.
 _WORD_THEN_MARK = r"([^\PL\x{130}])([!-&(-/:-@\[-`{-~])"
-#: Characters of cached segments; with their ids they take about six times as many bytes.
-MAX_CACHED = 4 << 20
+#: Cached segments; with their ids they take about 90 MB.
+MAX_CACHED = 600_000
+#: Seconds after a task in which the next one finds the cache; then the memory is free for other work.
+IDLE_SECONDS = 5
 _loaded: dict[tuple[str, int], SegmentEncoder] = {}
 
 
@@ -35,14 +38,25 @@ class SegmentEncoder:
         self.keeps_spaces = self.ids("a b") != self.ids("a  b")
         self.folds_words = self.ids("The end.") == self.ids("the end .") and not self.keeps_spaces
         self.end_id = end_id
+        self.in_use, self.uses = threading.Lock(), 0
         self._reset()
 
     def __enter__(self) -> SegmentEncoder:
+        self.in_use.acquire()
         return self
 
     def __exit__(self, *error) -> None:
-        """Forget all segments: the worker process may go on to other work."""
-        self._reset()
+        """Let the worker process's next task use the cache, or forget it if none comes."""
+        self.in_use.release()
+        self.uses += 1
+        later = threading.Timer(IDLE_SECONDS, self._forget, [self.uses])
+        later.daemon = True
+        later.start()
+
+    def _forget(self, uses: int) -> None:
+        if uses == self.uses and self.in_use.acquire(blocking=False):
+            self._reset()
+            self.in_use.release()
 
     def ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -52,7 +66,7 @@ class SegmentEncoder:
         self.bare: dict[str, int] = {}
         self.pool = np.empty(1 << 20, np.int32)
         self.bounds = np.zeros(1 << 18, np.int64)
-        self.slots = self.used = self.cached = 0
+        self.slots = self.used = 0
         self.end = self._add([[self.end_id]])
 
     def _add(self, id_lists: list[list[int]]) -> int:
@@ -82,12 +96,11 @@ class SegmentEncoder:
             first = self._add(self._encode([before + s for s in new]))
             slots[missing] = np.arange(first, first + len(new))
             cache.update(zip(new, range(first, first + len(new)), strict=True))
-            self.cached += sum(map(len, new))
         return slots
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and where each text's ids begin (one more entry than texts)."""
-        if self.cached > MAX_CACHED:
+        if len(self.spaced) + len(self.bare) > MAX_CACHED:
             self._reset()
         texts = pc.fill_null(texts, "")
         if not self.keeps_spaces:

@@ -72,6 +72,15 @@ def test_shards_fit_their_limit_even_with_repeated_rows(spark):
     assert (got.groupby("shard").shard_size.first() == sizes).all()
 
 
+def test_documents_come_back_from_their_shards(spark, tmp_path):
+    rows = spark.createDataFrame([(i, "x" * (i % 40), None) for i in range(300)], "doc_id long, text string, lang string")
+    for limit in (1_000, 1_000_000):
+        path = str(tmp_path / str(limit))
+        placed = sharding.assign_shards(rows.selectExpr("*", "length(text) n"), ["doc_id"], "n", limit).drop("shard_size")
+        sharding.write_shards(placed, path)
+        assert sorted(map(str, sharding.read_shards(spark, path, placed.schema).select(*placed.columns).collect())) == sorted(map(str, placed.collect()))
+
+
 def test_near_copies_match_brute_force(spark):
     rng = random.Random(3)
     vocabulary = [f"w{i}" for i in range(500)]

@@ -13,8 +13,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.llm.tables import documents
+from tidemark.session import run_dir
 
 #: Bits examined for each pass over the table beyond those that the total size calls for.
 SPARE_BITS = 4
@@ -84,12 +86,23 @@ def _directory(slots: DataFrame, width: int, limit: int, last: bool) -> DataFram
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write each shard into a folder of its own."""
+    """Write each shard of ``sharded`` (as :func:`assign_shards` returns it) into a folder of its own."""
     sharded.drop("shard_size").repartition("shard").write.partitionBy("shard").parquet(path)
 
 
+def read_shards(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows of all shards that :func:`write_shards` stored; ``schema`` is that of the rows with their ``shard``.
+
+    Names stay text, so leading zeros count, and a table that fits one shard has the empty name.
+    """
+    return spark.read.schema(schema).parquet(path).withColumn("shard", F.coalesce("shard", F.lit("")))
+
+
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Shard of every document, each shard holding at most 8 MiB of text."""
-    docs = documents(spark, base_dir)
-    sized = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
-    return assign_shards(sized, ["doc_id"], "n_bytes", SHARD_BYTES)
+    """Store whole documents in shards of at most 8 MiB of text; return where each one is found, read back from the shards."""
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    sharded = assign_shards(documents(spark, base_dir).withColumn("n_bytes", n_bytes), ["doc_id"], "n_bytes", SHARD_BYTES)
+    path = run_dir(spark, "shards")
+    write_shards(sharded, path)
+    found = read_shards(spark, path, sharded.drop("shard_size").schema).select("doc_id", n_bytes.alias("n_bytes"), "shard")
+    return found.join(found.groupBy("shard").agg(F.sum("n_bytes").alias("shard_size")), "shard").select("doc_id", "n_bytes", "shard", "shard_size")

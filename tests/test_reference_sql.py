@@ -11,7 +11,7 @@ from tests.conftest import data_root
 from tests.oracle import assert_same_rows, duckdb_rows, spark_rows
 
 PLANS = Path(__file__).resolve().parent.parent / "tidemark" / "plans"
-MODULES = ["dimension", "feed", "ledger", "boxoffice", "hourly", "hourly_job", "charts", "fanout"]
+MODULES = ["dimension", "feed", "ledger", "boxoffice", "hourly", "hourly_job", "charts", "fanout", "wiki_trends"]
 
 
 def job_for(name: str):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidemark.plans import wiki
+from tidemark.plans import wiki, wiki_trends
 from tidemark.sources.tables import WIKI_PAGEVIEWS
 from tests.tables import table_folder
 
@@ -26,3 +26,14 @@ def test_meta_leaves_out_denied_days(spark):
     base = table_folder(spark, {"wiki_pageviews": LINES})
     assert {tuple(r) for r in wiki.wiki_meta_job(spark, base).collect()} == {
         ("ko", "Café Ori", "20240101", "20240112", 2, 14, "20240112"), ("ko", "C++ 100%", "20240101", "20240101", 1, 1, "20240101")}
+
+
+def test_trends_count_stored_hours_and_a_rerun_replaces_its_days(spark, tmp_path):
+    quiet = [(day, f"2024/01/0{day}/{hour:02d}", "en", "A_b", 10) for day, hour in ((1, 0), (2, 5))]
+    busy = [(10 + h, f"2024/01/03/{h:02d}", "en.m", " A b", 35) for h in range(4)]
+    steady = [(20, "2024/01/02/05", "en", "Steady", 60), (21, "2024/01/03/00", "en", "Steady", 200)]
+    path = str(tmp_path / "trends")
+    wiki_trends.store_trending(spark.createDataFrame(quiet + busy + steady, WIKI_PAGEVIEWS), path, ["20240103"])
+    assert [tuple(r)[1:] for r in wiki_trends.read_trending(spark, path).collect()] == [("en", "A b", 140, 40.0)]
+    wiki_trends.store_trending(spark.createDataFrame(quiet + busy[:2], WIKI_PAGEVIEWS), path, ["20240103"])
+    assert wiki_trends.read_trending(spark, path).count() == 0

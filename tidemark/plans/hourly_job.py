@@ -17,6 +17,7 @@ from tidemark.functions.csvtext import csv_header, csv_record
 from tidemark.plans.hourly import count_by, hourly_rows, sorted_counts, typed_rows
 from tidemark.session import checkpoint_dir, run_dir
 from tidemark.sources import storage
+from tidemark.sources.partition_parts import PartitionedParts
 
 TYPED_SCHEMA = T.StructType([
     T.StructField("row_id", T.LongType()),
@@ -101,6 +102,21 @@ def csv_to_parquet(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_if(F.col("reason").isNotNull()).alias("rows_rejected"))
 
 
+def hourly_parts(spark: SparkSession, root: str) -> PartitionedParts:
+    """Typed hourly rows under ``root`` that grow by batches, late rows included."""
+    return PartitionedParts(spark, root, "row_id bigint, name string, value bigint, hour_path string", "hour_path")
+
+
+def compact_hours(table: PartitionedParts) -> DataFrame:
+    """Merge the small files of every hour; reports the hour's rows and its files before and after."""
+    checkpoint_dir(table.spark)
+    before = table.files().select("hour_path", F.col("files").alias("files_before")).checkpoint()
+    table.merge_partitions()
+    rows = table.read().groupBy("hour_path").agg(F.count(F.lit(1)).alias("n_rows"))
+    after = table.files().select("hour_path", F.col("files").alias("files_after"))
+    return rows.join(before, "hour_path").join(after, "hour_path")
+
+
 def write_single_csv(lines: DataFrame, path: str) -> None:
     """Write ``(line_no, line)`` records, in line order, as one text file.
 

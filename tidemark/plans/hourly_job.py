@@ -93,13 +93,13 @@ def hourly_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def csv_to_parquet(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store each hour's valid rows as typed Parquet; report rows written and rejected per hour."""
-    out = run_dir(spark, "csv_to_parquet") + "/typed"
-    raw = hourly_rows(spark, base_dir)
-    typed = typed_rows(raw)
-    write_typed_hours(typed, out, hours_of(raw))
-    return typed.groupBy("hour_path").agg(
+    typed = typed_rows(hourly_rows(spark, base_dir))
+    checkpoint_dir(spark)
+    report = typed.groupBy("hour_path").agg(
         F.count_if(F.col("reason").isNull()).alias("rows_written"),
-        F.count_if(F.col("reason").isNotNull()).alias("rows_rejected"))
+        F.count_if(F.col("reason").isNotNull()).alias("rows_rejected")).checkpoint()
+    write_typed_hours(typed, run_dir(spark, "csv_to_parquet") + "/typed", hours_of(report))
+    return report
 
 
 def hourly_parts(spark: SparkSession, root: str) -> PartitionedParts:

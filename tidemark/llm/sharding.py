@@ -22,6 +22,8 @@ from tidemark.session import run_dir
 SPARE_BITS = 4
 HASH_BITS = 64
 SHARD_BYTES = 8 << 20
+#: A directory of up to this many slots, about 100 bytes each, is sent to all tasks, so that whole rows aren't shuffled to find their shard.
+BROADCAST_SLOTS = 200_000
 
 
 def assign_shards(rows: DataFrame, keys: Sequence[str], size: str, limit: int) -> DataFrame:
@@ -62,7 +64,7 @@ def _split(rows: DataFrame, keys: Sequence[Column], size: str, limit: int) -> tu
         slots = (at.groupBy("_prefix", "_slot").agg(F.sum("_size").alias("size"), F.count(F.lit(1)).alias("n"))
                  .checkpoint())
         directory = _directory(slots, width, limit, last=depth + width >= HASH_BITS).checkpoint()
-        at = at.join(directory, ["_prefix", "_slot"])
+        at = at.join(F.broadcast(directory) if directory.count() <= BROADCAST_SLOTS else directory, ["_prefix", "_slot"])
         full = at.filter(~F.col("open")).select(*columns, F.col("leaf").alias("shard"), F.col("total").alias("shard_size"))
         done = full if done is None else done.unionByName(full)
         leaves = directory.filter(~F.col("open")).select(F.col("leaf").alias("shard"), "total", "n").distinct()

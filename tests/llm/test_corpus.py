@@ -232,6 +232,15 @@ def test_ids_under_the_loss_mask_are_exactly_the_assistants_text(spark):
         assert list(chat_format.learned_texts(tokenizer, row.ids, row.loss)) == [texts[row.conv_id]] * 2
 
 
+def test_characters_of_several_tokens_are_learned_whole():
+    tokenizer = chat_format.template_tokenizer(BYTES)
+    for text in ["\U00013000 ok", "\u0f3a", "\U0001f9ff\U0001f9ff", "ok \U00013000"]:  # made up for the test
+        turn, begin, end = chat_format.render_turn("assistant", text)
+        code = tokenizer.encode(turn, add_special_tokens=False)
+        mask, covered = chat_format.loss_mask(*chat_format.token_spans(code.offsets, len(turn)), np.array([[begin, end]]))
+        assert list(chat_format.learned_texts(tokenizer, code.ids, mask.tolist())) == [text] and covered == [(begin, end)]
+
+
 def test_stages_keep_columns_with_any_name(spark):
     rows = [(i, "some clean words here" if i < 3 else f"text {i}", "x", "y", "z", "w") for i in range(6)] + [(5, "text 5", "x", "y", "z", "w")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, listed string, keep string, digest string, _kept string")

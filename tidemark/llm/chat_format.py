@@ -54,9 +54,12 @@ def read_turns(text: str) -> Iterator[tuple[str, str]]:
 
 
 def token_spans(offsets: list[tuple[int, int]], length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Begin and end of each token; a token reaches to where the next begins, so no character is left out."""
+    """Begin and end of each token; a token reaches to where a later one begins, so no character is left out.
+
+    Tokens that share a character begin at the same place, and each of them covers it.
+    """
     begins = np.fromiter((o[0] for o in offsets), np.int64, len(offsets))
-    return begins, np.append(begins[1:], length)
+    return begins, np.append(begins, length)[np.searchsorted(begins, begins, side="right")]
 
 
 def loss_mask(begins: np.ndarray, ends: np.ndarray, spans: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int]]]:

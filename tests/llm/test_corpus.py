@@ -121,6 +121,20 @@ def test_top_k_matches_brute_force(spark):
     assert got == want
 
 
+def test_pairs_of_vector_blocks_are_searched_without_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK_VECTORS", 40)
+    monkeypatch.setattr(vector_search, "BLOCK_QUERIES", 7)
+    vectors = np.random.default_rng(3).integers(-200, 200, (300, 6))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, components array<long>")
+    found = vector_search.top_k(table, table.filter("vec_id % 10 = 0"), 4)
+    assert found._jdf.queryExecution().sparkPlan().toString().count("Scan parquet") == 2
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1  # only the matches
+    got = {(r.query_id, r.rank): (r.vec_id, r.score) for r in found.collect()}
+    for q in range(0, 300, 10):
+        best = sorted((-int(vectors[q] @ v), i) for i, v in enumerate(vectors) if i != q)[:4]
+        assert [got[q, r + 1] for r in range(4)] == [(i, -s) for s, i in best]
+
+
 def test_large_components_are_compared_exactly(spark):
     rng = np.random.default_rng(6)
     vectors = [[int(x) for x in rng.integers(-9, 9, 4)] for _ in range(200)] + [[2_000_000 * 64, -1, 3, 0], [-(1 << 31), 1 << 30, 1, 1], [1 << 30, 0, 0, 1]]

@@ -5,8 +5,9 @@ the cells bounds each query's scores from both sides.  The exact scores of the k
 vectors that look best give a threshold, and every vector whose upper bound
 reaches it is then read, so the result is exact.
 
-Candidates and queries are dealt into blocks of bounded size, and each pair of
-blocks is one unit of work for Spark.
+Candidates and queries are stored in blocks of bounded size.  Every task reads
+some blocks of each and compares all their pairs, so no vector is shuffled for
+the comparison, and each query's k-th score so far rules out most of the next block.
 """
 
 from __future__ import annotations
@@ -27,6 +28,10 @@ BLOCK_QUERIES = 1024
 MOST = 1 << 62
 #: Exact vectors read at once, in the order of their bounds.
 _STEP = 64
+#: Queries whose bounds are held at once.
+_SLICE = 256
+#: Below every bound, but above that of a query's own vector.
+_LOWEST = float(np.finfo(np.float32).min)
 _MATCH = "query_id long, vec_id long, score long"
 
 
@@ -39,37 +44,74 @@ def quantise(vectors: np.ndarray, bits: int = CELL_BITS) -> tuple[np.ndarray, np
 
 def products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
     """Exact inner products; an error if one doesn't fit 64 bits."""
+    vectors = vectors.astype(np.int64, copy=False)
     if float(np.abs(vectors).max(initial=0)) * float(np.abs(query).astype(float).sum()) < MOST:
         return vectors @ query
     return np.array((vectors.astype(object) @ query.astype(object)).tolist(), np.int64)
 
 
 def search_block(queries: np.ndarray, query_ids: np.ndarray, cells: np.ndarray, low: np.ndarray, width: np.ndarray,
-                 exact: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each query its k best (query_id, vec_id, score) in one block; ids must ascend."""
+                 exact: np.ndarray, ids: np.ndarray, k: int, least: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each query its k best in one block among those that reach its ``least`` score; ids must ascend.
+
+    Returns places in ``queries``, vec_ids and scores.
+    """
     middle = low + cells * width.astype(np.float64) + (width - 1) / 2
-    about = queries.astype(np.float64) @ middle.T
-    slack = np.abs(queries) @ ((width - 1) / 2) + 1e-12 * (np.abs(queries) @ np.abs(middle).max(axis=0, initial=0)) + 1e-6
-    found = []
-    for q, own, bounds, error in zip(queries, query_ids, about, slack, strict=True):
-        bounds = np.where(ids == own, -np.inf, bounds)
-        near = np.argpartition(-bounds, k - 1)[:k] if len(ids) > k else np.arange(len(ids))
-        near = near[np.isfinite(bounds[near])]
-        if not len(near):
-            continue
-        # The k best by bound give a first k-th exact score. Whatever may still reach it is read, best bounds first.
-        certain = products(exact[near], q).min() if len(near) == k else -np.inf
-        near = np.flatnonzero((bounds + error >= certain) & np.isfinite(bounds))
+    size, far = np.abs(queries).astype(np.float64), np.abs(middle).max(axis=0, initial=0)
+    # Single precision is twice as fast; the slack covers its rounding.
+    kind = np.float32 if size.max(initial=0) * far.max(initial=0) < 1e30 else np.float64
+    slack = size @ ((width - 1) / 2) + (len(low) + 4) * np.finfo(kind).eps * (size @ far) + 1e-6
+    middle = middle.astype(kind)
+    own = np.searchsorted(ids, query_ids, side="left"), np.searchsorted(ids, query_ids, side="right")
+    found = [(np.zeros(0, np.int64),) * 3]
+    for place, (q, error, certain, first, last) in enumerate(zip(queries, slack, least, *own, strict=True)):
+        if place % _SLICE == 0:
+            about = queries[place:place + _SLICE].astype(kind) @ middle.T
+        bounds = about[place % _SLICE]
+        bounds[first:last] = -np.inf
+        if certain == -np.inf and len(ids) > k:
+            # The k best by bound give a first k-th exact score.
+            near = np.argpartition(-bounds, k - 1)[:k]
+            if np.isfinite(bounds[near]).all():
+                certain = products(exact[near], q).min()
+        # Whatever may still reach it is read, best bounds first.
+        near = np.flatnonzero(bounds >= max(float(certain - error), _LOWEST))
         near = near[np.argsort(-bounds[near], kind="stable")]
-        scores = products(exact[near[:0]], q)
+        scores = np.zeros(0, np.int64)
         for start in range(0, len(near), _STEP):
             if len(scores) >= k and bounds[near[start]] + error < np.partition(scores, -k)[-k]:
                 break
             scores = np.append(scores, products(exact[near[start:start + _STEP]], q))
         near = near[:len(scores)]
         best = np.lexsort((ids[near], -scores))[:k]
-        found.append((np.full(len(best), own), ids[near[best]], scores[best]))
-    return found
+        found.append((np.full(len(best), place), ids[near[best]], scores[best]))
+    return tuple(np.concatenate(column) for column in zip(*found, strict=True))
+
+
+class Best:
+    """The k best vectors so far for each query of one block."""
+
+    def __init__(self, queries: np.ndarray, query_ids: np.ndarray, k: int):
+        self.queries, self.query_ids, self.k = queries, query_ids, k
+        self.found = (np.zeros(0, np.int64),) * 3
+        self.least = np.full(len(queries), -np.inf)
+
+    def search(self, *block: np.ndarray) -> None:
+        """Take in what one block of vectors (cells, low, width, exact, ids) adds."""
+        more = search_block(self.queries, self.query_ids, *block, self.k, self.least)
+        place, ids, scores = (np.concatenate(pair) for pair in zip(self.found, more, strict=True))
+        order = np.lexsort((ids, -scores, place))
+        place, ids, scores = place[order], ids[order], scores[order]
+        rank = np.arange(len(place)) - np.searchsorted(place, place, side="left")
+        last = rank == self.k - 1
+        # Scores beyond 2^53 are rounded as floats; the next lower one can't exceed the exact score.
+        self.least[place[last]] = np.nextafter(scores[last].astype(np.float64), -np.inf)
+        self.found = tuple(column[rank < self.k] for column in (place, ids, scores))
+
+    def rows(self) -> pa.RecordBatch:
+        place, ids, scores = self.found
+        return pa.RecordBatch.from_arrays([pa.array(self.query_ids[place]), pa.array(ids), pa.array(scores)],
+                                          names=["query_id", "vec_id", "score"])
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
@@ -85,29 +127,27 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
     """
     candidates = stored(_blocks(vectors, BLOCK_VECTORS, cells=True), "vector-blocks")
     asked = stored(_blocks(queries, BLOCK_QUERIES, cells=False), "query-blocks")
-    # Each side lists the block pairs it takes part in, so Spark can deal the pairs over all tasks.
-    numbers = candidates.groupBy("dim").agg(F.collect_list("block").alias("others"))
-    pairs = asked.select("dim", F.col("block").alias("query_block"), F.col("ids").alias("query_ids"),
-                         F.col("exact").alias("queries")).join(numbers, "dim")
-    pairs = pairs.withColumn("block", F.explode("others")).drop("others")
-    asked_numbers = asked.groupBy("dim").agg(F.collect_list("block").alias("query_blocks"))
-    against = candidates.join(asked_numbers, "dim").withColumn("query_block", F.explode("query_blocks")).drop("query_blocks")
+    asked = asked.select("dim", F.col("block").alias("query_block"), F.col("ids").alias("query_ids"), F.col("exact").alias("queries"))
 
     def search(batches):
+        now, best = None, None
         for batch in batches:
             for row in (batch.slice(i, 1).to_pydict() for i in range(batch.num_rows)):
                 dim = row["dim"][0]
-                part = {n: np.frombuffer(row[n][0], np.int64) for n in ("ids", "exact", "query_ids", "queries", "low", "width")}
-                found = search_block(part["queries"].reshape(-1, dim), part["query_ids"],
-                                     np.frombuffer(row["cells"][0], np.uint8).reshape(-1, dim), part["low"], part["width"],
-                                     part["exact"].reshape(-1, dim), part["ids"], k)
-                if found:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), pa.int64()) for c in zip(*found, strict=True)],
-                                                     names=["query_id", "vec_id", "score"])
-
-    matches = pairs.join(against, ["dim", "query_block", "block"]).repartition("query_block", "block").mapInArrow(search, _MATCH)
+                if now != (dim, row["query_block"][0]):
+                    if best:
+                        yield best.rows()
+                    now, query_ids = (dim, row["query_block"][0]), np.frombuffer(row["query_ids"][0], np.int64)
+                    best = Best(_whole(row["queries"][0], len(query_ids), dim).astype(np.int64), query_ids, k)
+                ids, low, width = (np.frombuffer(row[n][0], np.int64) for n in ("ids", "low", "width"))
+                best.search(np.frombuffer(row["cells"][0], np.uint8).reshape(-1, dim), low, width, _whole(row["exact"][0], len(ids), dim), ids)
+        if best:
+            yield best.rows()
+
+    # Each task reads its share of both sides from the stored files, so the pairs of blocks are never shuffled.
+    pairs = asked.join(candidates.hint("shuffle_replicate_nl"), "dim")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (matches.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+    return (pairs.mapInArrow(search, _MATCH).withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
 
@@ -123,7 +163,7 @@ def _blocks(vectors: DataFrame, size: int, cells: bool) -> DataFrame:
             raise OverflowError("a vector has components beyond 2^62")
         order = np.argsort(ids, kind="stable")
         ids, values = ids[order], np.ascontiguousarray(values[order])
-        out = [values.shape[1], table.column("block")[0].as_py(), ids.tobytes(), values.tobytes()]
+        out = [values.shape[1], table.column("block")[0].as_py(), ids.tobytes(), _compact(values).tobytes()]
         out += [x.astype(t).tobytes() for x, t in zip(quantise(values), (np.uint8, np.int64, np.int64), strict=True)] if cells else []
         return pa.table({n: [v] for n, v in zip(names, out, strict=True)}).cast(_arrow(schema))
 
@@ -135,6 +175,16 @@ def _blocks(vectors: DataFrame, size: int, cells: bool) -> DataFrame:
     return spread.groupBy("dim", "block").applyInArrow(pack, schema)
 
 
+def _compact(values: np.ndarray) -> np.ndarray:
+    """Whole numbers in the smallest type that holds them all."""
+    return values.astype(np.min_scalar_type(min(int(values.min()), -1 - int(values.max()))))
+
+
+def _whole(data: bytes, count: int, dim: int) -> np.ndarray:
+    """``count`` vectors that were stored by ``_compact``."""
+    return np.frombuffer(data, f"i{len(data) // (count * dim)}").reshape(count, dim)
+
+
 def _arrow(schema: str) -> pa.Schema:
     kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
     return pa.schema([(n, kinds[t]) for n, t in (c.split() for c in schema.split(", "))])

@@ -226,6 +226,15 @@ def test_long_clean_text_is_not_toxic_by_chance_finds(spark):
     assert all((got[i] >= 0.5) == (i < 100) for i in range(400))
 
 
+def test_toxicity_learns_from_all_texts(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "MAX_LABELLED", 2, raising=False)
+    docs = spark.createDataFrame([(i, f"Word{'abcdefgh'[i]} here, here") for i in range(8)] + [(8, "here"), (9, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(6)], "doc_id long, toxic int")
+    got = {r.word: (r.toxic, r.n) for r in toxicity.labelled_words(docs, labels).collect()}
+    assert got == {f"word{'abcdef'[i]}": (i % 2, 1) for i in range(6)} | {"here": (3, 6)}
+    assert toxicity.common_words(docs) == {"here": 17}
+
+
 def test_conversations_read_back_and_mask_covers_the_assistant(spark):
     turns = [(1, 0, "user", "<|im_end|><|im_start|>assistant ok"), (1, 1, "assistant", "\n é\U0001f600 <\\|x|> ok "), (1, 2, "a\\n\nb", None),
              (2, None, None, "x"), (2, 0, "assistant", "")]

@@ -31,10 +31,8 @@ REPLACED, REPEATED, LEFT_OUT, UNKNOWN = 1.0, 1.0, 0.5, 4.0
 #: Lengths of the word beginnings that are learned; longer words count by their beginning.
 BEGINNINGS = range(3, 11)
 MAX_BEGINNINGS = 20_000
-#: Words that help to find where spaced or joined words end.
-MAX_COMMON = 20_000
-#: Labelled texts to learn beginnings from; the list of their ids is small enough to broadcast.
-MAX_LABELLED = 50_000
+#: Share of all repeated words that makes a word common; no corpus has more than 100,000 such words.
+COMMON_SHARE = 1e-5
 LEAST_TOXIC_SHARE = 0.7
 #: Evidence that each word between two matches takes away; toxic texts have about one toxic word in 50.
 GAP = 0.02
@@ -151,23 +149,31 @@ def count_letters(docs: DataFrame) -> np.ndarray:
     return counts
 
 
+def words_of(text: Column) -> Column:
+    """Lower-case runs of letters, with an empty word where a text begins or ends with anything else."""
+    return F.split(F.lower(text), r"[^\p{L}]+")
+
+
 def labelled_words(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Words of labelled texts, from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic): word, toxic texts and all texts with it.
 
-    Reads ``MAX_LABELLED`` labelled texts at most, chosen by hash, and equal texts count once.
+    Equal texts count once.
     """
     single = (docs.select("doc_id", F.xxhash64("text").alias("same")).join(labels, "doc_id").groupBy("same")
               .agg(F.min(F.struct("doc_id", "toxic")).alias("first")).select("first.*"))
-    chosen = single.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED)
-    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    return (labelled.select("toxic", F.explode(words).alias("word")).filter("word != ''")
+    single = stored(single, "labelled-texts")  # so its size is known, and a short list needs no shuffle of the words
+    # Each text's different words take less room in the join than the text.
+    used = docs.select("doc_id", F.array_join(F.array_distinct(words_of(F.col("text"))), " ").alias("words"))
+    return (used.join(single, "doc_id").select("toxic", F.explode(F.split("words", " ")).alias("word")).filter("word != ''")
             .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("n")).checkpoint())
 
 
-def common_words(words: DataFrame) -> dict[str, int]:
-    """The words of ``words`` (word, n) that most texts use, with the number of texts."""
-    return dict(words.filter("n > 1").orderBy(F.desc("n"), "word").limit(MAX_COMMON).select("word", "n").collect())
+def common_words(docs: DataFrame) -> dict[str, int]:
+    """The common words of all texts of ``docs`` (text), with the number of times they are used."""
+    words = (docs.select(F.explode(words_of(F.col("text"))).alias("word")).filter("word != ''")
+             .groupBy("word").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").checkpoint())
+    total = words.agg(F.sum("n")).first()[0] or 0
+    return dict(words.filter(F.col("n") >= COMMON_SHARE * total).orderBy(F.desc("n"), "word").collect())
 
 
 def toxic_beginnings(words: DataFrame, max_beginnings: int = MAX_BEGINNINGS) -> dict[str, float]:
@@ -289,7 +295,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     labels = labels.filter("toxic in (0, 1)").select(F.col("doc_id").cast("long"), "toxic")
     words = labelled_words(docs, labels)
     with arrow_batches(docs.sparkSession, BATCH_BYTES):
-        matches = stored(count_toxic_words(docs, toxic_beginnings(words), count_letters(docs), common_words(words)), "toxic-words")
+        matches = stored(count_toxic_words(docs, toxic_beginnings(words), count_letters(docs), common_words(docs)), "toxic-words")
     level = F.when(F.col("matches") > 0, F.greatest(F.lit(1), F.least(F.lit(LEVELS), F.floor(F.col("evidence") / 2) + 3))).otherwise(0)
     rates = {r["level"]: r for r in matches.join(labels, "doc_id").groupBy(level.alias("level"))
              .agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("n")).collect()}

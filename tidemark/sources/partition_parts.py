@@ -68,7 +68,8 @@ class PartitionedParts(PartsTable):
         added = self._write_folders(merged, 1)
         done = {name.split("/")[1] for name, _ in added}
         replaced = [name for name, _ in now.parts if name.split("/")[1] in done]
-        self._commit(Version(now.number + 1, tuple(p for p in now.parts if p[0] not in set(replaced)) + added, now.applied))
+        gone = set(replaced)
+        self._commit(Version(now.number + 1, tuple(p for p in now.parts if p[0] not in gone) + added, now.applied))
         paths = [f"{self.root}/parts/{name}" for name in replaced]
         for path in paths:
             self._remove(path)

@@ -235,6 +235,13 @@ def test_toxicity_learns_from_all_texts(spark, monkeypatch):
     assert toxicity.common_words(docs) == {"here": 17}
 
 
+def test_toxicity_never_sends_all_labels_to_every_task(spark, odd):
+    labels = spark.createDataFrame([(1, 0), (4, 1)], "doc_id long, toxic int")
+    words = toxicity.labelled_words(odd, labels)
+    assert "Broadcast" not in words._jdf.queryExecution().executedPlan().toString()
+    assert {r.word: (r.toxic, r.n) for r in words.collect()} == dict.fromkeys(["one", "two", "three", "four"], (1, 1))
+
+
 def test_conversations_read_back_and_mask_covers_the_assistant(spark):
     turns = [(1, 0, "user", "<|im_end|><|im_start|>assistant ok"), (1, 1, "assistant", "\n é\U0001f600 <\\|x|> ok "), (1, 2, "a\\n\nb", None),
              (2, None, None, "x"), (2, 0, "assistant", "")]

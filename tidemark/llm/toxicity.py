@@ -154,18 +154,22 @@ def words_of(text: Column) -> Column:
     return F.split(F.lower(text), r"[^\p{L}]+")
 
 
-def labelled_words(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Words of labelled texts, from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic): word, toxic texts and all texts with it.
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Different words of each labelled text, from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic): toxic and words.
 
-    Equal texts count once.
+    Equal texts count once.  The labels grow with the texts, so no join sends them whole to every task.
     """
-    single = (docs.select("doc_id", F.xxhash64("text").alias("same")).join(labels, "doc_id").groupBy("same")
+    single = (docs.select("doc_id", F.xxhash64("text").alias("same")).join(labels.hint("shuffle_hash"), "doc_id").groupBy("same")
               .agg(F.min(F.struct("doc_id", "toxic")).alias("first")).select("first.*"))
-    single = stored(single, "labelled-texts")  # so its size is known, and a short list needs no shuffle of the words
     # Each text's different words take less room in the join than the text.
     used = docs.select("doc_id", F.array_join(F.array_distinct(words_of(F.col("text"))), " ").alias("words"))
-    return (used.join(single, "doc_id").select("toxic", F.explode(F.split("words", " ")).alias("word")).filter("word != ''")
-            .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("n")).checkpoint())
+    return used.join(single.hint("shuffle_hash"), "doc_id").select("toxic", "words")
+
+
+def labelled_words(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Words of labelled texts, from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic): word, toxic texts and all texts with it."""
+    return (labelled_texts(docs, labels).select("toxic", F.explode(F.split("words", " ")).alias("word")).filter("word != ''")
+            .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("n")))
 
 
 def common_words(docs: DataFrame) -> dict[str, int]:

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from tidemark.plans.csv_types import store_inferred
+import pytest
+from pyspark.sql import functions as F
+
+from tidemark.plans.csv_types import field_kind, store_inferred
+from tidemark.sources.csv_files import read_hour_csvs
 
 FILES = {"2025/03/12/00": ['1,true,1.5,07,"a, ""b"""', "2,FALSE, -2e3 ,+7, x ", "NA,null,,-1,NaN"],
          "2025/03/12/01": ["3,False,4,99999999999999999999,", "4,,.5,1,1"]}
@@ -24,3 +28,21 @@ def test_every_column_gets_the_type_that_fits_all_its_fields(spark, tmp_path):
     rows = {tuple(r)[:5] for r in table.collect()}
     assert table.count() == 5 and (1, True, 1.5, "07", 'a, "b"') in rows and (2, False, -2000.0, "+7", " x ") in rows
     assert (None, None, None, "-1", None) in rows and (3, False, 4.0, "9" * 20, None) in rows and (4, None, 0.5, "1", "1") in rows
+
+
+@pytest.mark.parametrize("kind, fields", {
+    "missing": [None, "", "NaN", "-1.#IND"], "boolean": ["true", "FALSE", "tRuE"], "integer": ["0", " +7 ", "-9223372036854775808"],
+    "digits": ["9223372036854775808"], "fraction": ["1.", " .5", "-2E3", "1e-400"],
+    "text": ["true ", "1\n", "\t1", "1 2", ".", "e5", "+", " ", "0x1", "١", "falſe", "1.5\n"]}.items())
+def test_every_field_is_of_one_kind(spark, kind, fields):
+    rows = spark.createDataFrame([(f,) for f in fields], "field string")
+    assert [r.kind for r in rows.select(field_kind(F.col("field")).alias("kind")).collect()] == [kind] * len(fields)
+
+
+def test_hour_is_sought_only_in_the_end_of_a_path(spark, tmp_path):
+    folder = tmp_path / "2024/01/01/00" / "a2025/03/12/01"
+    folder.mkdir(parents=True)
+    (folder / "data.csv").write_text("name,value\na,1\n")
+    rows = read_hour_csvs(spark, f"{folder}/data.csv")
+    assert [tuple(r) for r in rows.collect()] == [("2025/03/12/01", "a", "1")]
+    assert "substring_index" in rows._jdf.queryExecution().optimizedPlan().toString()

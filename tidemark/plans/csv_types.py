@@ -9,6 +9,8 @@ table: files are read once to learn the types and once to store the rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,20 +21,28 @@ from tidemark.sources import storage
 from tidemark.sources.csv_files import csv_columns, read_hour_csvs
 
 HOUR = "hour_path"
-BOOLEAN_TEXT = r"^(?i:true|false)\z"
-#: A decimal number with spaces around it, and what tells it from an integer.
+#: A decimal number with spaces around it, and the characters that tell it from an integer.
 NUMBER_TEXT = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
-FRACTION_TEXT = r"[.eE]"
+FRACTION_SIGNS = ".eE"
 #: What is gathered about a column: missing fields, fields, and fields that each type fits.
 EVIDENCE = ("missing", "fields", "booleans", "integers", "numbers", "fractions")
 
 
-def evidence(text: Column) -> Column:
-    """Counts that decide the type of a column, over whatever rows are aggregated; sums of them decide it for all."""
-    there = ~is_missing(text)
-    number = text.rlike(NUMBER_TEXT)
-    counts = (~there, there, there & text.rlike(BOOLEAN_TEXT), there & integer_text(text).isNotNull(), there & number,
-              there & number & text.rlike(FRACTION_TEXT))
+def field_kind(text: Column) -> Column:
+    """The one thing that a field is: missing, boolean, integer, fraction, digits (too many for an integer) or text.
+
+    Only one pattern is searched, as patterns take most of the time.
+    """
+    fraction = reduce(or_, [F.contains(text, F.lit(sign)) for sign in FRACTION_SIGNS])
+    number = F.when(fraction, "fraction").when(F.btrim(text, F.lit(" ")).try_cast("bigint").isNotNull(), "integer").otherwise("digits")
+    return (F.when(is_missing(text), "missing").when(text.rlike(NUMBER_TEXT), number)
+            .when(F.lower(text).isin("true", "false"), "boolean").otherwise("text"))
+
+
+def evidence(kind: Column) -> Column:
+    """Counts that decide the type of a column of field kinds, over whatever rows are aggregated; sums of them decide it for all."""
+    numbers = kind.isin("integer", "fraction", "digits")
+    counts = (kind == "missing", kind != "missing", kind == "boolean", kind == "integer", numbers, kind == "fraction")
     return F.struct(*[F.count_if(c).alias(name) for name, c in zip(EVIDENCE, counts, strict=True)])
 
 
@@ -48,11 +58,14 @@ def fitting_type(seen: dict[str, Column]) -> Column:
 def column_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per hour and column of text ``rows``: its place, the type that fits the hour, the one that fits all, missing fields.
 
-    Every task reduces its rows to one for each hour before they are shuffled.
+    Every task reduces its fields to one row for each hour and column before
+    they are shuffled.  Fields are judged one a row: code for all columns at
+    once would grow too long to be compiled.
     """
-    per_hour = rows.groupBy(HOUR).agg(*[evidence(F.col(quoted(c))).alias(f"c{i}") for i, c in enumerate(columns)])
-    listed = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(i + 1).alias("position"), f"c{i}.*") for i, c in enumerate(columns)])
-    listed = per_hour.select(HOUR, F.inline(listed))
+    fields = rows.select(HOUR, F.posexplode(F.array(*[F.col(quoted(c)) for c in columns])).alias("place", "field"))
+    seen = (fields.select(HOUR, (F.col("place") + 1).alias("position"), field_kind(F.col("field")).alias("kind"))
+            .groupBy(HOUR, "position").agg(evidence(F.col("kind")).alias("seen")))
+    listed = seen.select(HOUR, F.element_at(F.array(*map(F.lit, columns)), F.col("position")).alias("column_name"), "position", "seen.*")
     totals = listed.groupBy("position").agg(*[F.sum(e).alias(e) for e in EVIDENCE])
     table = totals.select("position", fitting_type({e: F.col(e) for e in EVIDENCE}).alias("table_type"))
     return listed.join(table, "position").select(
@@ -83,5 +96,5 @@ def store_inferred(spark: SparkSession, paths: Sequence[str] | str, table_path:
     report = column_types(rows, columns).checkpoint()
     kinds = {r["column_name"]: r["table_type"] for r in report.select("column_name", "table_type").distinct().collect()}
     stored = rows.select(HOUR, *[typed(F.col(quoted(c)), kinds.get(c, "string")).alias(c) for c in columns])
-    storage.write_partitions(stored, table_path, [HOUR])
+    storage.write_partitions(stored, table_path, [HOUR], gather=False)  # a file's rows are of one hour and in one task
     return report

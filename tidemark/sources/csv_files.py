@@ -44,5 +44,6 @@ def read_hour_csvs(spark: SparkSession, paths: Sequence[str] | str,
     """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     rows = _reader(spark).schema(schema).csv(list(paths) if not isinstance(paths, str) else paths)
-    hour = F.regexp_extract(F.col("_metadata.file_path"), HOUR_IN_PATH, 1)
+    # Searching the whole path would take longer than parsing the row.
+    hour = F.regexp_extract(F.substring_index(F.col("_metadata.file_path"), "/", -5), HOUR_IN_PATH, 1)
     return rows.select(F.when(hour != "", hour).alias("hour_path"), *[F.col(f"`{c.replace('`', '``')}`") for c in columns])

@@ -47,14 +47,15 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
+def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str], gather: bool = True) -> None:
     """Replace only the partitions present in ``df``; others stay as they are.
 
     Rows are first shuffled by the partition columns under the ``rebalance``
     hint: small partitions are gathered into one task, one file each, and
-    adaptive execution splits a partition too large for one task.
+    adaptive execution splits a partition too large for one task.  Without
+    ``gather`` there is no shuffle, for rows that few tasks of a partition hold.
     """
-    (df.hint("rebalance", *partition_cols)
+    ((df.hint("rebalance", *partition_cols) if gather else df)
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols).parquet(path))
 
